@@ -32,7 +32,7 @@ def celsius_to_fahrenheit(c: Column | str) -> Column:
     representation and disagree on some inputs.  Null stays null.
     """
     f = _col(c) * F.lit(9) / F.lit(5) + F.lit(32)
-    text = F.regexp_replace(F.format_number(f, "0.0"), ",", "")
+    text = F.regexp_replace(F.call_function("format_number", f, F.lit("0.0")), ",", "")
     return F.when(f.isNotNull() & ~F.isnan(f), text.try_cast("double"))
 
 

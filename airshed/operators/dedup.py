@@ -21,13 +21,19 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns
 
     ``columns`` (default: every non-key column) are taken from that row.
     Ties on the order columns pick any of the tied rows, so the order must
-    identify a row or tied rows must be identical.
+    identify a row or tied rows must be identical; an empty order is for
+    inputs whose keys are already unique.
     """
     keys = list(keys)
     if columns is None:
         columns = [c for c in df.columns if c not in keys]
     columns = list(columns)
-    order_expr = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    if not order:
+        order_expr = F.lit(0)
+    elif len(order) == 1:
+        order_expr = F.col(order[0])
+    else:
+        order_expr = F.struct(*order)
     first = F.min_by(F.struct(*columns), order_expr).alias("_first")
     return df.groupBy(*keys).agg(first).select(*keys, *[F.col("_first")[c].alias(c) for c in columns])
 
@@ -37,15 +43,6 @@ def key_counts(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    """Join condition on ``keys`` where null equals null."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join on ``keys`` with null equal to null, keeping the left key columns once."""
     r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])

@@ -61,8 +61,10 @@ def work_root(spark: SparkSession) -> str:
     error, because a machine-local folder would not survive losing a node.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running airshed jobs")
