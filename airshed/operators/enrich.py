@@ -38,7 +38,8 @@ from pyspark.sql import functions as F
 
 from airshed.functions.measures import celsius_to_fahrenheit
 from airshed.operators.dedup import join_null_safe, keep_first
-from airshed.operators.medians import approx_medians, weighted_medians
+from airshed.operators.medians import histogram, weighted_medians
+from airshed.session import checkpoint
 from airshed.sources.schemas import require_columns
 
 KEYS = ["station_id", "date"]
@@ -71,46 +72,71 @@ def _check_inputs(readings: DataFrame, weather: DataFrame, shares: DataFrame, re
         raise ValueError(f"readings and weather both carry {sorted(clash)}")
 
 
-def _joined_weights(readings: DataFrame, weather: DataFrame, shares: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Reading-key x weather-row pairs with their joined-row weights, and share counts.
+def reading_days(readings: DataFrame, reading_order: Sequence[str] = ("reading_id",)) -> DataFrame:
+    """Per station-day: the number of reading rows and the first reading's measures.
 
-    Returns ``pairs`` with one row per (reading key, matching weather row),
-    or one row with null weather for a key without weather: columns
-    ``city`` (joined city), ``n_r`` (readings of the key), ``n_s`` (share
-    rows of the city, 0 if none), the weather measures; and ``share_counts``.
+    One map-side-combined aggregate serves both the median weights and the
+    kept rows, so the readings are scanned once.
     """
-    counts = readings.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_r"))
-    w = weather.select(*KEYS, "city", "temp_c", "humidity", "precip_mm")
-    pairs = join_null_safe(counts, w, KEYS, "left").withColumn(
+    order = list(reading_order)
+    if not order:
+        order_expr = F.lit(0)
+    elif len(order) == 1:
+        order_expr = F.col(order[0])
+    else:
+        order_expr = F.struct(*order)
+    return readings.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("n_r"),
+        F.min_by(F.struct(*READING_MEASURES), order_expr).alias("_first"),
+    ).select(*KEYS, "n_r", *[F.col("_first")[c].alias(c) for c in READING_MEASURES])
+
+
+def joined_histogram(days: DataFrame, weather: DataFrame, shares: DataFrame, materialize: bool = True) -> DataFrame:
+    """Value histograms of the joined rows, from per-key reading counts.
+
+    A weather row of a key with ``n_r`` readings, whose city has ``n_s``
+    share rows, stands for ``n_r * max(n_s, 1)`` joined rows; a reading key
+    without weather stands for ``n_r * max(n_s('Unknown'), 1)`` rows with
+    null weather.  A share row of city ``c`` occurs once per reading-weather
+    pair of that city.  The histogram also carries the joined row count
+    under the name ``joined_rows``.
+    """
+    w = weather.select(*KEYS, "city", *IMPUTED[:3])
+    pairs = join_null_safe(days.select(*KEYS, "n_r"), w, KEYS, "left").withColumn(
         "city", F.coalesce(F.col("city"), F.lit(UNKNOWN_CITY))
     )
     share_counts = shares.where(F.col("city").isNotNull()).groupBy("city").agg(F.count(F.lit(1)).alias("n_s"))
-    pairs = pairs.join(share_counts, "city", "left").withColumn("n_s", F.coalesce(F.col("n_s"), F.lit(0)))
-    return pairs, share_counts
-
-
-def joined_medians(readings: DataFrame, weather: DataFrame, shares: DataFrame) -> DataFrame:
-    """One row: ``joined_rows`` and exact medians over the joined rows."""
-    pairs, _ = _joined_weights(readings, weather, shares)
-    pairs = pairs.withColumn("m", F.col("n_r") * F.greatest(F.col("n_s"), F.lit(1)))
-
-    weather_values = pairs.select(
-        F.explode(
-            F.array(
-                *[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in IMPUTED[:3]]
-            )
-        ).alias("v"),
-        F.col("m").alias("weight"),
-    ).select("v.name", "v.value", "weight")
+    pairs = pairs.join(share_counts, "city", "left").withColumn(
+        "m", F.col("n_r") * F.greatest(F.coalesce(F.col("n_s"), F.lit(0)), F.lit(1))
+    )
+    items = [F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in IMPUTED[:3]]
+    items.append(F.struct(F.lit("joined_rows").alias("name"), F.lit(0.0).alias("value")))
+    weather_values = pairs.select(F.explode(F.array(*items)).alias("v"), F.col("m").alias("weight")).select(
+        "v.name", "v.value", "weight"
+    )
     pairs_per_city = pairs.groupBy("city").agg(F.sum("n_r").alias("weight"))
     share_values = shares.join(pairs_per_city, "city").select(
         F.lit("renewable_share").alias("name"), F.col("renewable_share").cast("double").alias("value"), "weight"
     )
-    medians = weighted_medians(weather_values.unionByName(share_values), IMPUTED)
-    total = pairs.groupBy().agg(F.coalesce(F.sum("m"), F.lit(0)).cast("long").alias("joined_rows"))
+    return histogram(weather_values.unionByName(share_values), materialize)
+
+
+def medians_from_histogram(hist: DataFrame) -> DataFrame:
+    """One row: ``joined_rows`` and the four exact medians."""
+    medians = weighted_medians(hist.where(F.col("name") != "joined_rows"), IMPUTED)
+    total = hist.where(F.col("name") == "joined_rows").agg(
+        F.coalesce(F.sum("weight"), F.lit(0)).cast("long").alias("joined_rows")
+    )
     return total.crossJoin(medians).select(*MEDIAN_COLUMNS)
 
 
+def joined_medians(
+    readings: DataFrame, weather: DataFrame, shares: DataFrame, reading_order: Sequence[str] = ("reading_id",)
+) -> DataFrame:
+    """One row: ``joined_rows`` and exact medians over the joined rows."""
+    return medians_from_histogram(joined_histogram(reading_days(readings, reading_order), weather, shares))
+
+
 def joined_rows(readings: DataFrame, weather: DataFrame, shares: DataFrame) -> DataFrame:
     """The joined rows themselves, before deduplication (one row each)."""
     w = weather.select(*KEYS, *WEATHER_COLUMNS)
@@ -141,6 +167,7 @@ def enrich(
     weather_order: Sequence[str] = ("weather_id",),
     medians: DataFrame | None = None,
     add_fahrenheit: bool = False,
+    materialize: bool = True,
 ) -> DataFrame:
     """Enriched station-days, one row per ``(station_id, date)`` of the readings.
 
@@ -151,13 +178,19 @@ def enrich(
     renewable_share``.  ``medians`` defaults to the exact joined medians;
     pass ``approx_joined_medians(...)`` to trade exactness for speed.  With
     ``add_fahrenheit`` the stored ``temp_f`` is replaced by the conversion of
-    the filled ``temp_c``.
+    the filled ``temp_c``.  With ``materialize`` (the default) the
+    station-day reading aggregate and the value histogram are checkpointed
+    to the shared checkpoint folder, so the readings are scanned once and a
+    lost executor re-reads the checkpoint instead of rerunning the scan.
     """
     _check_inputs(readings, weather, shares, reading_order, weather_order)
+    days = reading_days(readings, reading_order)
+    if materialize:
+        days = checkpoint(days)
     if medians is None:
-        medians = joined_medians(readings, weather, shares)
+        medians = medians_from_histogram(joined_histogram(days, weather, shares, materialize))
 
-    first_reading = keep_first(readings, KEYS, list(reading_order), READING_MEASURES)
+    first_reading = days.drop("n_r")
     first_weather = keep_first(weather, KEYS, list(weather_order), WEATHER_COLUMNS)
     first_share = keep_first(shares.where(F.col("city").isNotNull()), ["city"], ["line_no"], ["renewable_share"])
 

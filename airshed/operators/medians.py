@@ -6,8 +6,10 @@ multiset is never materialised: callers describe it as rows of
 ``(name, value, weight)`` and ``weighted_medians`` works on the histogram of
 distinct values per name.
 
-Exact selection is distributed in two levels so that no task holds all
-distinct values of a column:
+A column with at most ``SINGLE_PASS_MAX`` distinct values is ranked in one
+window partition of its histogram (one task per column holding only its
+distinct values).  A larger column is selected in two levels so that no task
+holds all of its distinct values:
 
 1. The distinct values of each column are cut into ``buckets`` value ranges
    with ``percentile_approx`` (a mergeable sketch), and the total weight per
@@ -27,25 +29,84 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.session import checkpoint
+
 DEFAULT_BUCKETS = 1024
+# Distinct values per column that one window partition ranks directly.
+SINGLE_PASS_MAX = 2_000_000
+
 
+def histogram(values: DataFrame, materialize: bool = True) -> DataFrame:
+    """Collapse ``(name, value, weight)`` rows into one row per distinct value.
 
-def histogram(values: DataFrame) -> DataFrame:
-    """Collapse ``(name, value, weight)`` rows into one row per distinct value."""
-    return (
+    The histogram is read several times by the selection, so by default it
+    is checkpointed to the shared checkpoint folder: the inputs are scanned
+    once and the selection plans start from the small stored table.
+    """
+    hist = (
         values.where(F.col("value").isNotNull())
         .groupBy("name", "value")
         .agg(F.sum("weight").alias("weight"))
     )
+    return checkpoint(hist) if materialize else hist
+
+
+def _pick_middle(ranked: DataFrame) -> DataFrame:
+    """Per name, the mean of the values whose rank range [lo, hi) holds k1 and k2."""
+    at_k1 = F.max(F.when((F.col("lo") <= F.col("k1")) & (F.col("k1") < F.col("hi")), F.col("value")))
+    at_k2 = F.max(F.when((F.col("lo") <= F.col("k2")) & (F.col("k2") < F.col("hi")), F.col("value")))
+    return ranked.groupBy("name").agg(((at_k1 + at_k2) / 2).alias("median"))
+
+
+def _one_row(per_name: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row, one column per requested name; names without values give null."""
+    wanted = per_name.where(F.col("name").isin(list(names)))
+    return wanted.groupBy().agg(
+        *[F.max(F.when(F.col("name") == n, F.col("median"))).alias(f"median_{n}") for n in names]
+    )
+
+
+def single_pass_medians(hist: DataFrame) -> DataFrame:
+    """Per name, the exact median from one running sum over its distinct values."""
+    by_value = Window.partitionBy("name").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("name")
+    ranked = (
+        hist.withColumn("hi", F.sum("weight").over(by_value))
+        .withColumn("lo", F.col("hi") - F.col("weight"))
+        .withColumn("n", F.sum("weight").over(whole))
+        .withColumn("k1", F.floor((F.col("n") - 1) / 2))
+        .withColumn("k2", F.floor(F.col("n") / 2))
+    )
+    return _pick_middle(ranked)
 
 
-def weighted_medians(values: DataFrame, names: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def weighted_medians(
+    hist: DataFrame,
+    names: Sequence[str],
+    buckets: int = DEFAULT_BUCKETS,
+    single_pass_max: int = SINGLE_PASS_MAX,
+) -> DataFrame:
     """One row with a ``median_<name>`` column per name, exact.
 
-    ``values`` has columns ``name`` (string), ``value`` (double) and
-    ``weight`` (long, > 0).  Null values are skipped.
+    ``hist`` is a ``histogram``: columns ``name`` (string), ``value``
+    (double, not null) and ``weight`` (long, > 0).  Counting its distinct
+    values per name (a small action on the stored histogram) picks the
+    single-pass or the two-level selection per column.
     """
-    hist = histogram(values)
+    sizes = {r["name"]: r["n"] for r in hist.groupBy("name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    small = [n for n in names if sizes.get(n, 0) <= single_pass_max]
+    large = [n for n in names if sizes.get(n, 0) > single_pass_max]
+    parts = []
+    if small:
+        parts.append(single_pass_medians(hist.where(F.col("name").isin(small))))
+    if large:
+        parts.append(bucketed_medians(hist.where(F.col("name").isin(large)), buckets))
+    per_name = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _one_row(per_name, names)
+
+
+def bucketed_medians(hist: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Per name, the exact median by range buckets, then ranks inside the middle buckets."""
 
     # Level 1: bucket boundaries over the distinct values of each column.
     pcts = [i / buckets for i in range(1, buckets)]
@@ -81,28 +142,4 @@ def weighted_medians(values: DataFrame, names: Sequence[str], buckets: int = DEF
     ranked = inside.withColumn("hi", F.col("before") + F.sum("weight").over(by_value)).withColumn(
         "lo", F.col("hi") - F.col("weight")
     )
-    at_k1 = F.max(F.when((F.col("lo") <= F.col("k1")) & (F.col("k1") < F.col("hi")), F.col("value")))
-    at_k2 = F.max(F.when((F.col("lo") <= F.col("k2")) & (F.col("k2") < F.col("hi")), F.col("value")))
-    per_name = ranked.groupBy("name").agg(((at_k1 + at_k2) / 2).alias("median"))
-
-    # One row, one column per requested name; names without values give null.
-    wanted = per_name.where(F.col("name").isin(list(names)))
-    return wanted.groupBy().agg(
-        *[F.max(F.when(F.col("name") == n, F.col("median"))).alias(f"median_{n}") for n in names]
-    )
-
-
-def approx_medians(values: DataFrame, names: Sequence[str], accuracy: int = 10_000) -> DataFrame:
-    """One row with an approximate ``median_<name>`` column per name.
-
-    ``values`` has columns ``name`` and ``value`` with one row per member of
-    the multiset.  ``percentile_approx`` keeps a bounded sketch per task and
-    merges sketches, with a rank error of at most ``1 / accuracy`` of the
-    count; nulls are skipped.
-    """
-    return values.groupBy().agg(
-        *[
-            F.percentile_approx(F.when(F.col("name") == n, F.col("value")), 0.5, accuracy).alias(f"median_{n}")
-            for n in names
-        ]
-    )
+    return _pick_middle(ranked)

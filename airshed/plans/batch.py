@@ -25,7 +25,7 @@ from airshed.operators import audits as A
 from airshed.operators import enrich as E
 from airshed.operators import kpis as K
 from airshed.plans import online as ON
-from airshed.session import work_root
+from airshed.session import checkpoint, work_root
 from airshed.sources import sinks, tables
 
 log = logging.getLogger("airshed")
@@ -57,7 +57,7 @@ def preview(final: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
 
 def write_outputs(spark: SparkSession, enriched: DataFrame, output_dir: str, table_name: str | None) -> JobResult:
     """Compute the KPIs and the final dataset from ``enriched`` and write them all."""
-    enriched = enriched.checkpoint(eager=True)
+    enriched = checkpoint(enriched)
     kpis = K.compute_kpis(enriched)
     final = K.attach_daily(enriched, kpis["daily_city"])
 

@@ -13,7 +13,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger("airshed")
 
@@ -61,20 +61,32 @@ def work_root(spark: SparkSession) -> str:
     error, because a machine-local folder would not survive losing a node.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if root:
-        if sc.getCheckpointDir() is None:
+        if current is None:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
+    if current:
+        return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running airshed jobs")
     root = tempfile.mkdtemp(prefix="airshed-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     log.warning("spark.checkpoint.dir was unset; using local folder %s", root)
-    return root
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the work root for one run of a job."""
     return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint ``df`` to the shared checkpoint folder (eager).
+
+    Cuts the lineage, so later plans start from the stored rows and a lost
+    executor re-reads them instead of recomputing the upstream joins.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

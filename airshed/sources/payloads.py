@@ -117,6 +117,11 @@ def weather_from_payloads(
             F.sum(F.size(records) - objects).alias("non_objects_skipped"),
             F.sum(objects - kept).alias("records_over_cap"),
         )
+    return weather_from_listed(listed, max_records)
+
+
+def weather_from_listed(listed: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
+    """Weather rows from responses that already carry ``records`` (see ``with_record_list``)."""
     elements = listed.select(
         "payload_id",
         "window_start",
