@@ -187,6 +187,19 @@ def enrich(
     days = reading_days(readings, reading_order)
     if materialize:
         days = checkpoint(days)
+    return enrich_days(days, weather, shares, weather_order, medians, add_fahrenheit, materialize)
+
+
+def enrich_days(
+    days: DataFrame,
+    weather: DataFrame,
+    shares: DataFrame,
+    weather_order: Sequence[str] = ("weather_id",),
+    medians: DataFrame | None = None,
+    add_fahrenheit: bool = False,
+    materialize: bool = True,
+) -> DataFrame:
+    """``enrich`` from a ``reading_days`` aggregate (counts and first readings per key)."""
     if medians is None:
         medians = medians_from_histogram(joined_histogram(days, weather, shares, materialize))
 
