@@ -28,14 +28,24 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns
     if columns is None:
         columns = [c for c in df.columns if c not in keys]
     columns = list(columns)
+    return df.groupBy(*keys).agg(*first_of(columns, order)).select(*keys, *columns)
+
+
+def first_of(columns: Sequence[str], order: Sequence[str]) -> list:
+    """Aggregates taking each column from the row first by ``order``.
+
+    With one order column each column gets its own ``min_by``: numeric
+    columns then keep fixed-width aggregation buffers and Spark can use the
+    hash aggregate, where a ``min_by`` over a struct forces the sort-based
+    one.  All columns come from the same row because the order identifies
+    it (or the tied rows are identical).
+    """
     if not order:
-        order_expr = F.lit(0)
-    elif len(order) == 1:
-        order_expr = F.col(order[0])
-    else:
-        order_expr = F.struct(*order)
-    first = F.min_by(F.struct(*columns), order_expr).alias("_first")
-    return df.groupBy(*keys).agg(first).select(*keys, *[F.col("_first")[c].alias(c) for c in columns])
+        return [F.min_by(F.col(c), F.lit(0)).alias(c) for c in columns]
+    if len(order) == 1:
+        return [F.min_by(F.col(c), F.col(order[0])).alias(c) for c in columns]
+    first = F.min_by(F.struct(*columns), F.struct(*order))
+    return [first[c].alias(c) for c in columns]
 
 
 def key_counts(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:

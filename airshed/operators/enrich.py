@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.measures import celsius_to_fahrenheit
-from airshed.operators.dedup import join_null_safe, keep_first
+from airshed.operators.dedup import first_of, join_null_safe, keep_first
 from airshed.operators.medians import histogram, weighted_medians
 from airshed.session import checkpoint
 from airshed.sources.schemas import require_columns
@@ -78,17 +78,9 @@ def reading_days(readings: DataFrame, reading_order: Sequence[str] = ("reading_i
     One map-side-combined aggregate serves both the median weights and the
     kept rows, so the readings are scanned once.
     """
-    order = list(reading_order)
-    if not order:
-        order_expr = F.lit(0)
-    elif len(order) == 1:
-        order_expr = F.col(order[0])
-    else:
-        order_expr = F.struct(*order)
     return readings.groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("n_r"),
-        F.min_by(F.struct(*READING_MEASURES), order_expr).alias("_first"),
-    ).select(*KEYS, "n_r", *[F.col("_first")[c].alias(c) for c in READING_MEASURES])
+        F.count(F.lit(1)).alias("n_r"), *first_of(READING_MEASURES, list(reading_order))
+    ).select(*KEYS, "n_r", *READING_MEASURES)
 
 
 def joined_histogram(days: DataFrame, weather: DataFrame, shares: DataFrame, materialize: bool = True) -> DataFrame:

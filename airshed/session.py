@@ -83,10 +83,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliably checkpoint ``df`` to the shared checkpoint folder (eager).
+    """Store ``df`` as a Parquet table in the shared work folder and read it back.
 
     Cuts the lineage, so later plans start from the stored rows and a lost
-    executor re-reads them instead of recomputing the upstream joins.
+    executor re-reads them instead of recomputing the upstream joins.  Unlike
+    ``DataFrame.checkpoint``, which computes the plan once for its eager count
+    and again to save the rows, the plan is computed once, and the stored
+    table keeps column pruning and statistics for the plans that read it.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
