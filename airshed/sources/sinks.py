@@ -2,19 +2,13 @@
 
 * Parquet and header CSV folders, overwritten in place
 * catalog tables over a written folder, replacing an earlier version
-* versioned outputs: each run writes a new folder and then records it in a
-  small commit log, so readers only ever see a complete run's output
 """
 
 from __future__ import annotations
 
 import logging
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 log = logging.getLogger("airshed")
 
@@ -41,53 +35,3 @@ def store_table(spark: SparkSession, df: DataFrame, name: str, path: str) -> Dat
     """Write ``df`` as Parquet at ``path`` and make it catalog table ``name``."""
     write_parquet(df, path)
     return register_table(spark, name, path)
-
-
-_COMMITS = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("run_id", T.StringType()),
-        T.StructField("committed_at", T.DoubleType()),
-        T.StructField("note", T.StringType()),
-    ]
-)
-
-
-class VersionedOutput:
-    """An output folder whose runs are published by appending to a commit log.
-
-    ``new_version`` gives a fresh folder for a run to write into; ``commit``
-    appends one row naming it; ``current`` is the folder of the newest
-    commit.  A run that stops before ``commit`` leaves an unreferenced folder
-    and changes nothing that readers see.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log_path = f"{self.root}/_commits"
-
-    def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_COMMITS).parquet(self.log_path)
-        except Exception:
-            return self.spark.createDataFrame([], _COMMITS)
-
-    def latest(self) -> tuple[int, str] | None:
-        row = self.commits().orderBy(F.col("version").desc()).select("version", "run_id").limit(1).collect()
-        return (row[0]["version"], row[0]["run_id"]) if row else None
-
-    def new_version(self) -> tuple[int, str, str]:
-        latest = self.latest()
-        version = (latest[0] + 1) if latest else 1
-        run_id = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
-        return version, run_id, f"{self.root}/{run_id}"
-
-    def commit(self, version: int, run_id: str, note: str = "") -> None:
-        row = [(version, run_id, time.time(), note)]
-        self.spark.createDataFrame(row, _COMMITS).coalesce(1).write.mode("append").parquet(self.log_path)
-        log.info({"event": "output_committed", "root": self.root, "version": version, "run_id": run_id})
-
-    def current(self) -> str | None:
-        latest = self.latest()
-        return f"{self.root}/{latest[1]}" if latest else None

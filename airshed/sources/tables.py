@@ -15,7 +15,6 @@ The typed views turn raw text into typed columns with built-in expressions:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airshed.functions.parsing import nan_to_null, parse_day, parse_decimal
 from airshed.sources.schemas import DECLARED, check_schema
@@ -118,12 +117,3 @@ def stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed weather API responses as stored."""
     return read_table(spark, data_dir, "weather_payloads")
-
-
-def count_rows(df: DataFrame, label: str) -> DataFrame:
-    """Wrap a frame so that the rows flowing through it are counted.
-
-    Uses ``observe``: the count is gathered while the frame is consumed by
-    the job's own action, with no extra pass over the data.
-    """
-    return df.observe(f"rows_{label}", F.count(F.lit(1)).alias("rows"))
