@@ -160,6 +160,7 @@ def enrich(
     medians: DataFrame | None = None,
     add_fahrenheit: bool = False,
     materialize: bool = True,
+    fill_gaps: bool = True,
 ) -> DataFrame:
     """Enriched station-days, one row per ``(station_id, date)`` of the readings.
 
@@ -174,12 +175,15 @@ def enrich(
     station-day reading aggregate and the value histogram are checkpointed
     to the shared checkpoint folder, so the readings are scanned once and a
     lost executor re-reads the checkpoint instead of rerunning the scan.
+    With ``fill_gaps=False`` the medians are neither computed nor applied;
+    the rows, cities and reading measures are the same, which is all that
+    plans reading only those columns (daily means, AQI buckets) need.
     """
     _check_inputs(readings, weather, shares, reading_order, weather_order)
     days = reading_days(readings, reading_order)
     if materialize:
         days = checkpoint(days)
-    return enrich_days(days, weather, shares, weather_order, medians, add_fahrenheit, materialize)
+    return enrich_days(days, weather, shares, weather_order, medians, add_fahrenheit, materialize, fill_gaps)
 
 
 def enrich_days(
@@ -190,9 +194,10 @@ def enrich_days(
     medians: DataFrame | None = None,
     add_fahrenheit: bool = False,
     materialize: bool = True,
+    fill_gaps: bool = True,
 ) -> DataFrame:
     """``enrich`` from a ``reading_days`` aggregate (counts and first readings per key)."""
-    if medians is None:
+    if fill_gaps and medians is None:
         medians = medians_from_histogram(joined_histogram(days, weather, shares, materialize))
 
     first_reading = days.drop("n_r")
@@ -203,9 +208,10 @@ def enrich_days(
         "city", F.coalesce(F.col("city"), F.lit(UNKNOWN_CITY))
     )
     rows = rows.join(first_share, "city", "left")
-    rows = rows.crossJoin(F.broadcast(medians.select(*[f"median_{c}" for c in IMPUTED])))
-    for c in IMPUTED:
-        rows = rows.withColumn(c, F.coalesce(F.col(c).cast("double"), F.col(f"median_{c}")))
+    if fill_gaps:
+        rows = rows.crossJoin(F.broadcast(medians.select(*[f"median_{c}" for c in IMPUTED])))
+        for c in IMPUTED:
+            rows = rows.withColumn(c, F.coalesce(F.col(c).cast("double"), F.col(f"median_{c}")))
     if add_fahrenheit:
         rows = rows.withColumn("temp_f", celsius_to_fahrenheit("temp_c"))
     return rows.select(*ENRICHED_COLUMNS)

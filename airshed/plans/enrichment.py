@@ -61,13 +61,16 @@ def enriched_with_approx_medians(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def daily_city_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean AQI and CO2 per city-day with the seven-row rolling CO2 mean and change."""
-    return K.daily_city(enriched_station_days(spark, data_dir))
+    """Mean AQI and CO2 per city-day with the seven-row rolling CO2 mean and change.
+
+    Daily means read only city, date, AQI and CO2, so the imputation is skipped.
+    """
+    return K.daily_city(E.enrich(*inputs(spark, data_dir), fill_gaps=False))
 
 
 def aqi_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station-days per city and AQI category."""
-    return K.aqi_categories(enriched_station_days(spark, data_dir))
+    """Station-days per city and AQI category (imputation skipped: buckets read AQI only)."""
+    return K.aqi_categories(E.enrich(*inputs(spark, data_dir), fill_gaps=False))
 
 
 def clean_energy_alignment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def station_window_kpis(
     end: dt.date | str | None = FL.DEFAULT_END,
 ) -> DataFrame:
     """Daily city KPIs computed only from the chosen stations and window."""
-    return K.daily_city(E.enrich(*window_inputs(spark, data_dir, stations, start, end)))
+    return K.daily_city(E.enrich(*window_inputs(spark, data_dir, stations, start, end), fill_gaps=False))
 
 
 def city_bucket_counts_for_window(
@@ -62,7 +62,7 @@ def city_bucket_counts_for_window(
     end: dt.date | str | None = FL.DEFAULT_END,
 ) -> DataFrame:
     """AQI category counts computed only from the chosen stations and window."""
-    return K.aqi_categories(E.enrich(*window_inputs(spark, data_dir, stations, start, end)))
+    return K.aqi_categories(E.enrich(*window_inputs(spark, data_dir, stations, start, end), fill_gaps=False))
 
 
 def first_readings(readings: DataFrame) -> DataFrame:
@@ -98,4 +98,4 @@ def kpis_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = corrected_readings(upsert_station_day_corrections(spark, data_dir))
     weather = tables.typed_weather(spark, data_dir)
     shares = tables.renewable_shares(spark, data_dir)
-    return K.daily_city(E.enrich(readings, weather, shares, reading_order=()))
+    return K.daily_city(E.enrich(readings, weather, shares, reading_order=(), fill_gaps=False))
