@@ -9,10 +9,12 @@ cluster already set; ``work_root`` returns the shared folder.
 
 from __future__ import annotations
 
+import atexit
 import logging
 import tempfile
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger("airshed")
@@ -90,8 +92,41 @@ def checkpoint(df: DataFrame) -> DataFrame:
     ``DataFrame.checkpoint``, which computes the plan once for its eager count
     and again to save the rows, the plan is computed once, and the stored
     table keeps column pruning and statistics for the plans that read it.
+    The table goes when ``release`` gets it, and at the latest when the
+    process ends.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, "stage")
+    if not _staged:
+        atexit.register(_remove_staged)
+    _staged.add(path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``checkpoint`` made in this process, once nothing reads them any more."""
+    for table in tables:
+        for path in {name.rsplit("/", 1)[0] for name in table.inputFiles()}:
+            _remove(next((p for p in _staged if path.endswith(p.split("://")[-1].removeprefix("file:"))), None))
+
+
+_staged: set[str] = set()
+
+
+def _remove(path: str | None) -> None:
+    if path is None:
+        return
+    jvm = SparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(folder, True)
+    _staged.discard(path)
+
+
+def _remove_staged() -> None:
+    """At the end of the process: nothing can read the staged tables after it."""
+    for path in list(_staged):
+        try:
+            _remove(path)
+        except Exception as error:  # the JVM may have gone first
+            log.warning("left staged table %s: %s", path, error)
