@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airshed.llm.hashing import slices
 from airshed.session import checkpoint
@@ -128,3 +129,8 @@ def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     change[starts] += 1
     change[starts + length] -= 1
     return np.cumsum(change[:size]) > 0
+
+
+def with_fields(rows: DataFrame, **kinds: str) -> T.StructType:
+    """The schema of ``rows`` and further columns of simple types."""
+    return T.StructType([*rows.schema.fields, *(T.StructField(name, T._parse_datatype_string(kind)) for name, kind in kinds.items())])

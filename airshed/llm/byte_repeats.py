@@ -169,10 +169,12 @@ def _compare(table: pa.Table, window: int, parts: int) -> pa.Table:
     return pa.table({"block": table.column("block"), "part": table.column("part"), "answer": pa.array(answers, pa.binary())})
 
 
-def remove_repeated_bytes(documents: DataFrame, text: str = "text", window: int = 400, crowd: int = 20_000) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, text: str = "text", window: int = 400, crowd: int = 20_000, whole_characters: bool = False) -> DataFrame:
     """``documents`` with four more columns: kept (the remaining bytes), n_bytes, n_removed and n_spans.
 
     A removed span may begin or end within a character, so ``kept`` is binary.
+    With ``whole_characters`` the rest of such a character goes too, and ``kept``
+    is valid UTF-8.
     """
     names = documents.columns
     plain = documents.toDF(*(f"c{i}" for i in range(len(names))))
@@ -242,6 +244,9 @@ def remove_repeated_bytes(documents: DataFrame, text: str = "text", window: int
                     repeated[found.first[i] : found.end[i]] |= np.isin(found.window_hash[found.first[i] : found.end[i]], keys)
             size = len(found.bytes)
             gone = B.covered(np.flatnonzero(repeated[:size]), window, size)
+            if whole_characters and size:
+                heads = np.flatnonzero(found.bytes & 0xC0 != 0x80)
+                gone = np.repeat(np.logical_or.reduceat(gone, heads), np.diff(np.append(heads, size)))
             kept, total = found.bytes[~gone], np.concatenate([[0], np.cumsum(gone)])[found.offsets]
             begins = gone & ~np.append(False, gone[:-1])[:size]
             heads = found.offsets[:-1][np.diff(found.offsets) > 0]
@@ -259,10 +264,7 @@ def remove_repeated_bytes(documents: DataFrame, text: str = "text", window: int
     compared = told.groupBy("part").applyInArrow(lambda table: _compare(table, window, parts), "block long, part int, answer binary")
     both = known.join(B.by_block(compared).withColumnRenamed("answers", "windows"), "block", "left")
     added = {"kept": "binary", "n_bytes": "long", "n_removed": "long", "n_spans": "long"}
-    schema = plain.schema
-    for name, kind in added.items():
-        schema = schema.add(name, kind)
-    return both.mapInArrow(remove, schema).toDF(*names, *added)
+    return both.mapInArrow(remove, B.with_fields(plain, **added)).toDF(*names, *added)
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,8 @@ def remove_repeated_words(documents: DataFrame, text: str = "text", window: int
     if window < PERIOD + 4:
         raise ValueError(f"window must be at least {PERIOD + 4} words")
     names = documents.columns
-    stored = B.pack(documents.toDF(*(f"c{i}" for i in range(len(names)))), f"c{names.index(text)}")
+    plain = documents.toDF(*(f"c{i}" for i in range(len(names))))
+    stored = B.pack(plain, f"c{names.index(text)}")
     column, parts = names.index(text), B.part_count(documents)
     question = "part int, block long, keys binary"
 
@@ -118,8 +119,7 @@ def remove_repeated_words(documents: DataFrame, text: str = "text", window: int
 
     known = stored.join(B.ask(stored.mapInArrow(anchors, question), B.held_elsewhere).withColumnRenamed("answers", "anchors"), "block", "left")
     both = known.join(B.ask(known.mapInArrow(windows, question), B.held_elsewhere).withColumnRenamed("answers", "windows"), "block", "left")
-    schema = documents.toDF(*(f"c{i}" for i in range(len(names)))).schema.add("kept_text", "string").add("n_words", "long").add("n_removed", "long")
-    return both.mapInArrow(remove, schema).toDF(*names, "kept_text", "n_words", "n_removed")
+    return both.mapInArrow(remove, B.with_fields(plain, kept_text="string", n_words="long", n_removed="long")).toDF(*names, "kept_text", "n_words", "n_removed")
 
 
 def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
