@@ -37,6 +37,8 @@ from airshed.llm.hashing import slices
 WORD = re.compile(r"[^\W_]+")
 STRIDE, PASSAGE = 16, 32
 MIN_WORDS, ITEM_GROUP, ITEM_WORDS = 8, 500, 2_000
+LEAST_WEIGHT = 0.25
+"""A passage whose benchmark words weigh less than this share of the lightest benchmark passage cannot hold one."""
 SPARE, ROUNDS = 16, 3
 """Extra dimensions and repetitions of the randomised decomposition."""
 
@@ -160,11 +162,13 @@ def _search(spark: SparkSession, rows: DataFrame, known: list, kinds: T.StructTy
     unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
     wanted = unit(np.stack([space[x].sum(axis=0) for _, x in passages])).T
     owner = np.array([i for i, _ in passages])
+    lightest = LEAST_WEIGHT * min(weights[x].sum() for _, x in passages)
+    weights = np.append(weights, 0.0)
     item_type = to_arrow_type(kinds["item"].dataType)
-    shared = spark.sparkContext.broadcast((number, space, wanted, owner, known))
+    shared = spark.sparkContext.broadcast((number, weights, space, wanted, owner, known))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, space, wanted, owner, known = shared.value
+        number, weights, space, wanted, owner, known = shared.value
         checks = [(CommonSubsequence(words), CommonSubsequence(answer)) for _, words, answer in known]
         for batch in batches:
             for part in slices(batch, "text", 1 << 18):
@@ -174,10 +178,21 @@ def _search(spark: SparkSession, rows: DataFrame, known: list, kinds: T.StructTy
                 heads = np.concatenate([np.arange(a, b, STRIDE) for a, b in zip(begin[:-1], begin[1:])])
                 if not len(heads):
                     continue
-                halves = np.add.reduceat(space[numbers], heads, axis=0)
                 row = np.searchsorted(begin, heads, "right") - 1
-                halves[:-1] += halves[1:] * (row[1:] == row[:-1])[:, None]
-                place, passage = np.nonzero(unit(halves) @ wanted >= cosine)
+                goes_on = np.append(row[1:] == row[:-1], False)
+                weight = np.add.reduceat(weights[numbers], heads)
+                weight[:-1] += weight[1:] * goes_on[:-1]
+                full = weight >= lightest
+                used = full | np.append(False, (full & goes_on)[:-1])
+                if not full.any():
+                    continue
+                length = np.diff(np.append(heads, len(numbers)))
+                halves = np.add.reduceat(space[numbers[np.repeat(used, length)]], (np.cumsum(length[used]) - length[used]), axis=0)
+                at = np.cumsum(used) - 1
+                both = halves[at[full]]
+                both[goes_on[full]] += halves[at[full & goes_on] + 1]
+                place, passage = np.nonzero(unit(both) @ wanted >= cosine)
+                place = np.flatnonzero(full)[place]
                 out: dict[tuple[int, int], tuple[float, int]] = {}
                 for at, i in sorted(set(zip(place.tolist(), owner[passage].tolist()))):
                     (whole, solution), doc = checks[i], int(row[at])
