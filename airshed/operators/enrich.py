@@ -181,7 +181,7 @@ def enrich(
     """
     _check_inputs(readings, weather, shares, reading_order, weather_order)
     days = reading_days(readings, reading_order)
-    if materialize:
+    if materialize and fill_gaps:  # else the rows are read once
         days = checkpoint(days)
     return enrich_days(days, weather, shares, weather_order, medians, add_fahrenheit, materialize, fill_gaps)
 

@@ -32,8 +32,6 @@ from pyspark.sql import functions as F
 from airshed.session import checkpoint
 
 DEFAULT_BUCKETS = 1024
-# Distinct values per column that one window partition ranks directly.
-SINGLE_PASS_MAX = 2_000_000
 
 
 def histogram(values: DataFrame, materialize: bool = True) -> DataFrame:
@@ -66,43 +64,13 @@ def _one_row(per_name: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def single_pass_medians(hist: DataFrame) -> DataFrame:
-    """Per name, the exact median from one running sum over its distinct values."""
-    by_value = Window.partitionBy("name").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("name")
-    ranked = (
-        hist.withColumn("hi", F.sum("weight").over(by_value))
-        .withColumn("lo", F.col("hi") - F.col("weight"))
-        .withColumn("n", F.sum("weight").over(whole))
-        .withColumn("k1", F.floor((F.col("n") - 1) / 2))
-        .withColumn("k2", F.floor(F.col("n") / 2))
-    )
-    return _pick_middle(ranked)
-
-
-def weighted_medians(
-    hist: DataFrame,
-    names: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
-    single_pass_max: int = SINGLE_PASS_MAX,
-) -> DataFrame:
+def weighted_medians(hist: DataFrame, names: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """One row with a ``median_<name>`` column per name, exact.
 
     ``hist`` is a ``histogram``: columns ``name`` (string), ``value``
-    (double, not null) and ``weight`` (long, > 0).  Counting its distinct
-    values per name (a small action on the stored histogram) picks the
-    single-pass or the two-level selection per column.
+    (double, not null) and ``weight`` (long, > 0).
     """
-    sizes = {r["name"]: r["n"] for r in hist.groupBy("name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    small = [n for n in names if sizes.get(n, 0) <= single_pass_max]
-    large = [n for n in names if sizes.get(n, 0) > single_pass_max]
-    parts = []
-    if small:
-        parts.append(single_pass_medians(hist.where(F.col("name").isin(small))))
-    if large:
-        parts.append(bucketed_medians(hist.where(F.col("name").isin(large)), buckets))
-    per_name = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return _one_row(per_name, names)
+    return _one_row(bucketed_medians(hist, buckets), names)
 
 
 def bucketed_medians(hist: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:

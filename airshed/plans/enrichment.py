@@ -25,7 +25,7 @@ def inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Da
 
 def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw readings with the declared schema, typed: day, numeric AQI, NaN as null."""
-    return tables.typed_readings(spark, data_dir)
+    return tables.counted(tables.typed_readings(spark, data_dir), "air_quality")
 
 
 def typed_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def typed_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renewable_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share sheet bound by column name, share as a number (never rescaled)."""
-    return tables.renewable_shares(spark, data_dir)
+    return tables.counted(tables.renewable_shares(spark, data_dir), "renewables")
 
 
 def joined_column_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,10 @@ from airshed.sources import payloads as PL
 from airshed.sources import tables
 
 
+PROVIDER_LIMIT = 5000
+"""Records of a response that these jobs take, as the provider's terms allow."""
+
+
 def payload_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every response's record list, as JSON text."""
     return PL.payload_records(tables.payloads(spark, data_dir))
@@ -17,12 +21,12 @@ def payload_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per response: its shape and the records it gives, keeps and drops."""
-    return PL.shape_audit(tables.payloads(spark, data_dir))
+    return PL.shape_audit(tables.payloads(spark, data_dir), PROVIDER_LIMIT)
 
 
 def weather_from_payloads(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
     """Weather rows parsed from the responses' object records (first 5,000 per response)."""
-    return PL.weather_from_payloads(tables.payloads(spark, data_dir), observation=observation)
+    return PL.weather_from_payloads(tables.payloads(spark, data_dir), PROVIDER_LIMIT, observation or Observation("weather_payloads"))
 
 
 def payload_weather_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def weather_date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-null cities named in weather (exact text)."""
     w = tables.read_table(spark, data_dir, "weather")
-    return w.select("city").where(F.col("city").isNotNull()).distinct()
+    return w.select("city").where(F.col("city").isNotNull()).distinct().orderBy("city")
 
 
 def station_date_grid(

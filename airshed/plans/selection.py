@@ -14,7 +14,9 @@ from airshed.operators import filters as FL
 from airshed.operators import kpis as K
 from airshed.operators import upsert as U
 from airshed.operators.dedup import keep_first
+from airshed.session import fresh_dir
 from airshed.sources import tables
+from airshed.sources.sinks import write_parquet
 
 READING_COLUMNS = ["reading_id", "station_id", "date", "aqi", "co2_ppm", "pm25", "pm10", "o3", "received_at"]
 
@@ -77,6 +79,13 @@ def first_reading_per_station_day(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def upsert_station_day_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the station-day table with late corrections merged, one row per key, and return it."""
+    path = fresh_dir(spark, "station_day_corrected")
+    write_parquet(merged_corrections(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
+def merged_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """First readings per station-day with the newest late correction applied."""
     target = first_reading_per_station_day(spark, data_dir).select("station_id", "date", "aqi", "co2_ppm")
     return U.upsert(target, tables.typed_corrections(spark, data_dir))
@@ -95,7 +104,7 @@ def corrected_readings(merged: DataFrame) -> DataFrame:
 
 def kpis_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily city KPIs recomputed after corrections are merged."""
-    readings = corrected_readings(upsert_station_day_corrections(spark, data_dir))
+    readings = corrected_readings(merged_corrections(spark, data_dir))
     weather = tables.typed_weather(spark, data_dir)
     shares = tables.renewable_shares(spark, data_dir)
     return K.daily_city(E.enrich(readings, weather, shares, reading_order=(), fill_gaps=False))

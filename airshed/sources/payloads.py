@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from airshed.functions.parsing import parse_decimal, parse_iso_day
 
-# Records kept per response: positions 0 to MAX_RECORDS - 1.
-MAX_RECORDS = 5000
-
 SHAPE_RESULTS = "results"
 SHAPE_ARRAY = "array"
 SHAPE_NO_RECORDS = "no_records"
@@ -37,6 +34,10 @@ WEATHER_COLUMNS = [
 ]
 
 
+def _first(records: Column | str, limit: int | None) -> Column:
+    return F.col(records) if limit is None and isinstance(records, str) else records if limit is None else F.slice(records, 1, limit)
+
+
 def _get(v: Column, path: str, dtype: str) -> Column:
     return F.try_variant_get(v, path, dtype)
 
@@ -54,7 +55,9 @@ def _text(v: Column, path: str) -> Column:
 
 def with_record_list(payloads: DataFrame) -> DataFrame:
     """Add ``shape`` and ``records`` (array of VARIANT, null when there are none)."""
-    parsed = payloads.withColumn("_v", F.try_parse_json("body"))
+    # The parser stops after the first value; as the only element of an array, the body must be exactly one.
+    whole = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
+    parsed = payloads.withColumn("_v", F.when(F.size(whole) == 1, F.get(whole, F.lit(0))))
     results = _get(F.col("_v"), "$.results", "array<variant>")
     array = _get(F.col("_v"), "$", "array<variant>")
     shape = (
@@ -72,12 +75,12 @@ def payload_records(payloads: DataFrame) -> DataFrame:
     return listed.select("payload_id", F.col("pos").cast("int").alias("pos"), F.to_json("_e").alias("record"))
 
 
-def shape_audit(payloads: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
+def shape_audit(payloads: DataFrame, max_records: int | None = None) -> DataFrame:
     """Per response: shape, and how many records it gives, keeps and drops."""
     listed = with_record_list(payloads)
     records = F.coalesce(F.col("records"), F.array().cast("array<variant>"))
     n_objects = F.size(F.filter(records, _is_object))
-    n_kept = F.size(F.filter(F.slice(records, 1, max_records), _is_object))
+    n_kept = F.size(F.filter(_first(records, max_records), _is_object))
     return listed.select(
         "payload_id",
         "shape",
@@ -88,9 +91,9 @@ def shape_audit(payloads: DataFrame, max_records: int = MAX_RECORDS) -> DataFram
 
 
 def weather_from_payloads(
-    payloads: DataFrame, max_records: int = MAX_RECORDS, observation: Observation | None = None
+    payloads: DataFrame, max_records: int | None = None, observation: Observation | None = None
 ) -> DataFrame:
-    """Weather rows from the object records at positions below ``max_records``.
+    """Weather rows from the object records, at positions below ``max_records`` if it is given.
 
     * ``station_id``: first non-empty text of ``location``, then ``station_id``
     * ``city``: first non-empty text of ``city``, then ``place``, else 'Unknown'
@@ -108,7 +111,7 @@ def weather_from_payloads(
     if observation is not None:
         records = F.coalesce(F.col("records"), F.array().cast("array<variant>"))
         objects = F.size(F.filter(records, _is_object))
-        kept = F.size(F.filter(F.slice(records, 1, max_records), _is_object))
+        kept = F.size(F.filter(_first(records, max_records), _is_object))
         listed = listed.observe(
             observation,
             F.count(F.lit(1)).alias("payloads"),
@@ -120,12 +123,12 @@ def weather_from_payloads(
     return weather_from_listed(listed, max_records)
 
 
-def weather_from_listed(listed: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
+def weather_from_listed(listed: DataFrame, max_records: int | None = None) -> DataFrame:
     """Weather rows from responses that already carry ``records`` (see ``with_record_list``)."""
     elements = listed.select(
         "payload_id",
         "window_start",
-        F.posexplode(F.slice("records", 1, max_records)).alias("pos", "e"),
+        F.posexplode(_first("records", max_records)).alias("pos", "e"),
     ).where(_is_object(F.col("e")))
     e = F.col("e")
     utc = _get(e, "$.date.utc", "string")

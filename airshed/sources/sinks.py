@@ -21,7 +21,8 @@ def write_csv(df: DataFrame, path: str, sort_keys: list[str] | None = None) -> N
     """Header CSV folder; with ``sort_keys`` the part files hold the rows in key order."""
     if sort_keys:
         df = df.orderBy(*sort_keys)
-    df.write.mode("overwrite").option("header", True).csv(path)
+    exact = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(**exact).csv(path)
 
 
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:

@@ -15,8 +15,10 @@ The typed views turn raw text into typed columns with built-in expressions:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.functions.parsing import nan_to_null, parse_day, parse_decimal
+from airshed.session import configure
 from airshed.sources.schemas import DECLARED, check_schema
 
 
@@ -81,6 +83,11 @@ def type_corrections(raw: DataFrame) -> DataFrame:
     )
 
 
+def counted(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, counted as they are read; query listeners get the number as metric ``<name>_rows_read``."""
+    return rows.observe(f"{name}_rows_read", F.count(F.lit(1)).alias("rows_read"))
+
+
 def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw readings read with the declared schema and typed."""
     return type_readings(read_table(spark, data_dir, "air_quality"))
@@ -116,4 +123,14 @@ def stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed weather API responses as stored."""
+    configure(spark)
     return read_table(spark, data_dir, "weather_payloads")
+
+
+def renewable_shares_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The share sheet from a CSV file with a header; columns are found by name and empty fields are null."""
+    rows = spark.read.csv(path, header=True, multiLine=True, escape='"', nullValue="")
+    missing = [c for c in ("line_no", "city", "renewable_share") if c not in rows.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return counted(type_renewables(rows.withColumn("line_no", F.col("line_no").cast("long"))), "renewables_csv")

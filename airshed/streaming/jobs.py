@@ -16,19 +16,17 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from airshed.operators import audits as A
 from airshed.operators import enrich as E
 from airshed.operators import kpis as K
 from airshed.operators import upsert as U
 from airshed.operators.dedup import join_null_safe, keep_first
+from airshed.plans.online import PROVIDER_LIMIT
 from airshed.plans.selection import READING_COLUMNS, first_readings
 from airshed.session import configure, work_root
 from airshed.sources import payloads as PL
@@ -64,15 +62,7 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("bad_aqi", T.BooleanType()),
     ]
 )
-DAILY_AQI_SCHEMA = T.StructType(
-    [
-        T.StructField("station_id", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("n_readings", T.LongType()),
-        T.StructField("mean_aqi", T.DoubleType()),
-        T.StructField("first_reading_id", T.LongType()),
-    ]
-)
+
 CORRECTED_SCHEMA = T.StructType(
     [
         T.StructField("station_id", T.StringType()),
@@ -205,42 +195,14 @@ def stream_first_reading_per_station_day(spark: SparkSession, data_dir: str) ->
 
 # Daily AQI with a lateness bound --------------------------------------------
 
-_AQI_STATE = "n long, sum_aqi double, n_aqi long, first_id long, seen array<bigint>"
-
-
-def _daily_aqi_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a station-day's accepted readings into its state; release it after the deadline."""
-    station_id, date, deadline_ms = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        n, sum_aqi, n_aqi, first_id, seen = state.get
-        seen = set(seen)
-    else:
-        n, sum_aqi, n_aqi, first_id, seen = 0, 0.0, 0, None, set()
-    for pdf in batches:
-        fresh = pdf[~pdf["reading_id"].isin(seen)].drop_duplicates("reading_id")
-        if fresh.empty:
-            continue
-        seen.update(int(i) for i in fresh["reading_id"])
-        n += len(fresh)
-        aqi = fresh["aqi"].dropna()
-        sum_aqi += float(aqi.sum())
-        n_aqi += len(aqi)
-        low = int(fresh["reading_id"].min())
-        first_id = low if first_id is None else min(first_id, low)
-    state.update((n, sum_aqi, n_aqi, first_id, sorted(seen)))
-    state.setTimeoutTimestamp(int(deadline_ms))
-    yield pd.DataFrame(
-        {
-            "station_id": [station_id],
-            "date": [date],
-            "n_readings": [n],
-            "mean_aqi": [sum_aqi / n_aqi if n_aqi else None],
-            "first_reading_id": [first_id],
-        }
-    )
+ACCEPTED_SCHEMA = T.StructType(
+    [
+        T.StructField("reading_id", T.LongType()),
+        T.StructField("station_id", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("aqi", T.DoubleType()),
+    ]
+)
 
 
 def daily_aqi_stream(
@@ -250,55 +212,50 @@ def daily_aqi_stream(
     trigger=None,
     max_files: int | None = None,
     late_after_hours: int = LATE_AFTER_HOURS,
-    arrival_slack: str = "1 hour",
-) -> KeyedTable:
+) -> DataFrame:
     """Per station-day AQI over readings received within ``late_after_hours`` of the day's end.
 
-    Acceptance is decided per reading from its own received_at, so the result
-    does not depend on batch boundaries.  Each station-day's state carries a
-    timeout at its deadline on the arrival clock (a watermark on received_at
-    with ``arrival_slack``) and is released once the watermark passes it.
-    Dropped late readings are counted per batch through ``observe``.
+    Each reading is accepted or dropped by its own received_at, and accepted
+    ones are appended to ``out/accepted``.  The stream holds no state, so no day
+    has to be released, and batches may come in any order or be replayed.
+    Dropped readings are counted and logged for each batch.
     """
     configure(spark)
     typed = tables.type_readings(read_stream(spark, source, "air_quality", max_files))
-    keyed = typed.where(F.col("station_id").isNotNull() & F.col("date").isNotNull()).withColumn(
-        "deadline_ms", (F.unix_date("date").cast("long") + 1) * 86_400_000 + late_after_hours * 3_600_000
-    )
-    late = F.unix_millis("received_at") > F.col("deadline_ms")
-    observed = keyed.observe("late_readings", F.count(F.when(late, 1)).alias("dropped_late"))
-    accepted = observed.where(~late).withWatermark("received_at", arrival_slack)
-    daily = accepted.groupBy("station_id", "date", "deadline_ms").applyInPandasWithState(
-        _daily_aqi_state,
-        DAILY_AQI_SCHEMA,
-        _AQI_STATE,
-        "update",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    table = KeyedTable(spark, f"{out}/table", ["station_id", "date"], DAILY_AQI_SCHEMA)
-    merge = keep_extreme(["station_id", "date"], ["n_readings"], descending=True)
-    query = run(
-        daily.writeStream.outputMode("update").foreachBatch(lambda b, _: table.upsert(b, merge)),
-        f"{out}/_checkpoint",
-        trigger,
+    keyed = typed.where(F.col("station_id").isNotNull() & F.col("date").isNotNull())
+    deadline = (F.unix_date("date").cast("long") + 1) * 86_400_000 + late_after_hours * 3_600_000
+    marked = keyed.withColumn("late", F.unix_millis("received_at") > deadline)
+
+    def accept(batch: DataFrame, batch_id: int) -> None:
+        late = Observation()
+        counted = batch.observe(late, F.count(F.when(F.col("late"), 1)).alias("dropped"))
+        append_batch(counted.where(~F.col("late")).select(*ACCEPTED_SCHEMA.fieldNames()), f"{out}/accepted", batch_id)
+        log.info({"event": "late_readings_dropped", "batch": batch_id, "count": late.get["dropped"]})
+
+    run(marked.writeStream.foreachBatch(accept), f"{out}/_checkpoint", trigger)
+    return daily_aqi(read_batches(spark, f"{out}/accepted", ACCEPTED_SCHEMA))
+
+
+def daily_aqi(accepted: DataFrame) -> DataFrame:
+    """Daily AQI per station over accepted readings, each counted once."""
+    once = accepted.groupBy("reading_id").agg(*(F.first(c).alias(c) for c in ("station_id", "date", "aqi")))
+    return once.groupBy("station_id", "date").agg(
+        F.count(F.lit(1)).alias("n_readings"), F.avg("aqi").alias("mean_aqi"), F.min("reading_id").alias("first_reading_id")
     )
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get("late_readings")
-        if metrics is not None:
-            log.info({"event": "late_readings_dropped", "batch": progress.batchId, "count": metrics["dropped_late"]})
-    return table
 
 
 def stream_station_day_aqi_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming per-station daily AQI accepting readings up to 48 hours after the day ends."""
     source = tables.table_path(data_dir, "air_quality")
-    return daily_aqi_stream(spark, source, job_dir(spark, "daily_aqi", source)).read()
+    return daily_aqi_stream(spark, source, job_dir(spark, "daily_aqi", source))
 
 
 # API payloads ---------------------------------------------------------------
 
 
-def payload_weather_stream(spark: SparkSession, source: str, out: str, trigger=None, max_files: int | None = None):
+def payload_weather_stream(
+    spark: SparkSession, source: str, out: str, trigger=None, max_files: int | None = None, max_records: int | None = None
+):
     """Weather rows parsed from responses as they land, appended to ``out/rows``.
 
     Parsing is stateless per response, so a replayed batch rewrites its own
@@ -312,7 +269,7 @@ def payload_weather_stream(spark: SparkSession, source: str, out: str, trigger=N
         F.count(F.when(F.col("shape") == PL.SHAPE_MALFORMED, 1)).alias("malformed"),
         F.count(F.when(F.col("shape") == PL.SHAPE_NO_RECORDS, 1)).alias("without_records"),
     )
-    rows = PL.weather_from_listed(listed)
+    rows = PL.weather_from_listed(listed, max_records)
     query = run(
         rows.writeStream.foreachBatch(lambda b, i: append_batch(b, f"{out}/rows", i)), f"{out}/_checkpoint", trigger
     )
@@ -327,7 +284,7 @@ def stream_weather_payload_ingest(spark: SparkSession, data_dir: str) -> DataFra
     """Weather rows from landed API responses, ingested as a stream."""
     source = tables.table_path(data_dir, "weather_payloads")
     out = job_dir(spark, "payload_weather", source)
-    payload_weather_stream(spark, source, out)
+    payload_weather_stream(spark, source, out, max_records=PROVIDER_LIMIT)
     return read_batches(spark, f"{out}/rows", PAYLOAD_WEATHER_SCHEMA)
 
 

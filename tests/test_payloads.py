@@ -64,6 +64,6 @@ def test_records_keep_every_position(spark):
 def test_records_beyond_the_cap_are_dropped(spark):
     big = "[" + ",".join('{"location":"S%d"}' % i for i in range(5003)) + "]"
     p = _payloads(spark, [(1, big)])
-    assert PL.weather_from_payloads(p).count() == 5000
+    assert PL.weather_from_payloads(p, 5000).count() == 5000
     assert PL.payload_records(p).count() == 5003
     assert PL.shape_audit(p).first()["n_kept"] == 5000

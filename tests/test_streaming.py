@@ -81,12 +81,12 @@ def test_lateness_bound(spark, scratch):
         (4, "B", "2025-03-05", None, day_end + dt.timedelta(days=4)),
     ]
     schema = "reading_id long, station_id string, date string, aqi string, co2_ppm double, pm25 double, pm10 double, o3 double, received_at timestamp"
-    for i, (rid, sid, d, aqi, at) in enumerate(rows):
+    for i, (rid, sid, d, aqi, at) in enumerate(reversed(rows)):  # old readings land after newer ones
         spark.createDataFrame([(rid, sid, d, None if aqi is None else str(aqi), 1.0, None, None, None, at)], schema).write.mode(
             "append"
         ).parquet(f"{scratch}/aq")
     table = J.daily_aqi_stream(spark, f"{scratch}/aq", f"{scratch}/job", max_files=1)
-    got = {(r["station_id"], r["date"]): (r["n_readings"], r["mean_aqi"], r["first_reading_id"]) for r in table.read().collect()}
+    got = {(r["station_id"], r["date"]): (r["n_readings"], r["mean_aqi"], r["first_reading_id"]) for r in table.collect()}
     assert got == {("A", dt.date(2025, 3, 1)): (2, 15.0, 1), ("B", dt.date(2025, 3, 5)): (1, None, 4)}
 
 
