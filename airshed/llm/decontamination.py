@@ -23,6 +23,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ from airshed.llm.hashing import slices
 WORD = re.compile(r"[^\W_]+")
 STRIDE, PASSAGE = 16, 32
 MIN_WORDS, ITEM_GROUP, ITEM_WORDS = 8, 500, 2_000
-LEAST_WEIGHT = 0.25
+LEAST_WEIGHT = 0.4
 """A passage whose benchmark words weigh less than this share of the lightest benchmark passage cannot hold one."""
 SPARE, ROUNDS = 16, 3
 """Extra dimensions and repetitions of the randomised decomposition."""
@@ -158,7 +159,7 @@ def _search(spark: SparkSession, rows: DataFrame, known: list, kinds: T.StructTy
     weights = np.log((frequency.max() + 2) / (frequency + 1))
     passages = [(i, [number[x] for x in part]) for i, (_, words, _) in enumerate(known) for part in _passages(words)]
     basis = latent_basis(spark.createDataFrame([(x,) for _, x in passages], "words array<int>"), weights, len(passages) // 2 + 1)
-    space = np.concatenate([basis * weights[:, None], np.zeros((1, basis.shape[1]))]).astype(np.float32)  # the last row is for other words
+    space = (basis * weights[:, None]).astype(np.float32)
     unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
     wanted = unit(np.stack([space[x].sum(axis=0) for _, x in passages])).T
     owner = np.array([i for i, _ in passages])
@@ -173,7 +174,7 @@ def _search(spark: SparkSession, rows: DataFrame, known: list, kinds: T.StructTy
         for batch in batches:
             for part in slices(batch, "text", 1 << 18):
                 texts = [WORD.findall((x.as_py() or "").lower()) for x in part.column(1)]
-                numbers = np.array([number.get(word, -1) for words in texts for word in words], dtype=np.int64)
+                numbers = np.fromiter(map(number.get, chain.from_iterable(texts), repeat(-1)), np.int64, sum(map(len, texts)))
                 begin = np.concatenate([[0], np.cumsum([len(x) for x in texts])])
                 heads = np.concatenate([np.arange(a, b, STRIDE) for a, b in zip(begin[:-1], begin[1:])])
                 if not len(heads):
@@ -187,7 +188,11 @@ def _search(spark: SparkSession, rows: DataFrame, known: list, kinds: T.StructTy
                 if not full.any():
                     continue
                 length = np.diff(np.append(heads, len(numbers)))
-                halves = np.add.reduceat(space[numbers[np.repeat(used, length)]], (np.cumsum(length[used]) - length[used]), axis=0)
+                known_word = (numbers >= 0) & np.repeat(used, length)
+                length = np.add.reduceat(known_word, heads, dtype=np.int64)[used]
+                filled, ends = length > 0, np.cumsum(length)
+                halves = np.zeros((len(length), space.shape[1]), dtype=np.float32)
+                halves[filled] = np.add.reduceat(space[numbers[known_word]], (ends - length)[filled], axis=0)
                 at = np.cumsum(used) - 1
                 both = halves[at[full]]
                 both[goes_on[full]] += halves[at[full & goes_on] + 1]
