@@ -66,4 +66,4 @@ def test_records_beyond_the_cap_are_dropped(spark):
     p = _payloads(spark, [(1, big)])
     assert PL.weather_from_payloads(p, 5000).count() == 5000
     assert PL.payload_records(p).count() == 5003
-    assert PL.shape_audit(p).first()["n_kept"] == 5000
+    assert PL.shape_audit(p, 5000).first()["n_kept"] == 5000
