@@ -72,15 +72,17 @@ def _check_inputs(readings: DataFrame, weather: DataFrame, shares: DataFrame, re
         raise ValueError(f"readings and weather both carry {sorted(clash)}")
 
 
-def reading_days(readings: DataFrame, reading_order: Sequence[str] = ("reading_id",)) -> DataFrame:
-    """Per station-day: the number of reading rows and the first reading's measures.
+def reading_days(
+    readings: DataFrame, reading_order: Sequence[str] = ("reading_id",), extra: Sequence[str] = ()
+) -> DataFrame:
+    """Per station-day: the number of reading rows and the first reading's measures and ``extra`` columns.
 
     One map-side-combined aggregate serves both the median weights and the
     kept rows, so the readings are scanned once.
     """
     return readings.groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("n_r"), *first_of(READING_MEASURES, list(reading_order))
-    ).select(*KEYS, "n_r", *READING_MEASURES)
+        F.count(F.lit(1)).alias("n_r"), *first_of([*READING_MEASURES, *extra], list(reading_order))
+    ).select(*KEYS, "n_r", *READING_MEASURES, *extra)
 
 
 def joined_histogram(days: DataFrame, weather: DataFrame, shares: DataFrame, materialize: bool = True) -> DataFrame:
@@ -113,9 +115,9 @@ def joined_histogram(days: DataFrame, weather: DataFrame, shares: DataFrame, mat
     return histogram(weather_values.unionByName(share_values), materialize)
 
 
-def medians_from_histogram(hist: DataFrame) -> DataFrame:
-    """One row: ``joined_rows`` and the four exact medians."""
-    medians = weighted_medians(hist.where(F.col("name") != "joined_rows"), IMPUTED)
+def medians_from_histogram(hist: DataFrame, lower: bool = False) -> DataFrame:
+    """One row: ``joined_rows`` and the four exact medians (``lower``: the lower middle values)."""
+    medians = weighted_medians(hist.where(F.col("name") != "joined_rows"), IMPUTED, lower=lower)
     total = hist.where(F.col("name") == "joined_rows").agg(
         F.coalesce(F.sum("weight"), F.lit(0)).cast("long").alias("joined_rows")
     )
@@ -129,26 +131,14 @@ def joined_medians(
     return medians_from_histogram(joined_histogram(reading_days(readings, reading_order), weather, shares))
 
 
-def joined_rows(readings: DataFrame, weather: DataFrame, shares: DataFrame) -> DataFrame:
-    """The joined rows themselves, before deduplication (one row each)."""
-    w = weather.select(*KEYS, *WEATHER_COLUMNS)
-    j = join_null_safe(readings, w, KEYS, "left").withColumn("city", F.coalesce(F.col("city"), F.lit(UNKNOWN_CITY)))
-    return j.join(shares.where(F.col("city").isNotNull()), "city", "left")
-
-
-def approx_joined_medians(readings: DataFrame, weather: DataFrame, shares: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """One row: exact ``joined_rows`` and approximate medians over the joined rows.
+def approx_joined_medians(readings: DataFrame, weather: DataFrame, shares: DataFrame) -> DataFrame:
+    """One row: ``joined_rows`` and, per column, the lower of its two middle joined values.
 
-    The joined rows are streamed through ``percentile_approx`` sketches that
-    combine per task, so memory stays bounded however many distinct values
-    the columns hold.  The rank error is at most ``1 / accuracy`` of the
-    count.
+    It is always a value that occurs, at most half a rank from the median.  Like
+    the exact medians it comes from weighted counts, so a station-day with many
+    readings and many weather rows is never expanded into their pairs.
     """
-    j = joined_rows(readings.select(*KEYS), weather, shares)
-    return j.groupBy().agg(
-        F.count(F.lit(1)).alias("joined_rows"),
-        *[F.percentile_approx(c, 0.5, accuracy).alias(f"median_{c}") for c in IMPUTED],
-    ).select(*MEDIAN_COLUMNS)
+    return medians_from_histogram(joined_histogram(reading_days(readings), weather, shares), lower=True)
 
 
 def enrich(
@@ -195,14 +185,21 @@ def enrich_days(
     add_fahrenheit: bool = False,
     materialize: bool = True,
     fill_gaps: bool = True,
+    weather_extra: Sequence[str] = (),
+    share_extra: Sequence[str] = (),
 ) -> DataFrame:
-    """``enrich`` from a ``reading_days`` aggregate (counts and first readings per key)."""
+    """``enrich`` from a ``reading_days`` aggregate (counts and first readings per key).
+
+    Further columns of ``days``, and those named of the other inputs, come from
+    the kept rows and stand last.
+    """
+    extra = [c for c in days.columns if c not in (*KEYS, "n_r", *READING_MEASURES)] + [*weather_extra, *share_extra]
     if fill_gaps and medians is None:
         medians = medians_from_histogram(joined_histogram(days, weather, shares, materialize))
 
     first_reading = days.drop("n_r")
-    first_weather = keep_first(weather, KEYS, list(weather_order), WEATHER_COLUMNS)
-    first_share = keep_first(shares.where(F.col("city").isNotNull()), ["city"], ["line_no"], ["renewable_share"])
+    first_weather = keep_first(weather, KEYS, list(weather_order), [*WEATHER_COLUMNS, *weather_extra])
+    first_share = keep_first(shares.where(F.col("city").isNotNull()), ["city"], ["line_no"], ["renewable_share", *share_extra])
 
     rows = join_null_safe(first_reading, first_weather, KEYS, "left").withColumn(
         "city", F.coalesce(F.col("city"), F.lit(UNKNOWN_CITY))
@@ -214,4 +211,33 @@ def enrich_days(
             rows = rows.withColumn(c, F.coalesce(F.col(c).cast("double"), F.col(f"median_{c}")))
     if add_fahrenheit:
         rows = rows.withColumn("temp_f", celsius_to_fahrenheit("temp_c"))
-    return rows.select(*ENRICHED_COLUMNS)
+    return rows.select(*ENRICHED_COLUMNS, *extra)
+
+
+def enrich_sources(readings: DataFrame, weather: DataFrame, shares: DataFrame) -> DataFrame:
+    """``enrich`` for sources that lack optional columns or carry further ones.
+
+    Required are the keys, ``aqi`` and ``co2_ppm`` of readings, the keys and
+    ``city`` of weather, ``city`` of shares, and the ids that order each source's
+    rows.  Optional measures that are absent are absent from the output, but
+    ``temp_f`` is then converted from the filled ``temp_c``.  All other columns,
+    the ids included, come unchanged from the rows kept for a station-day; two
+    sources may not carry the same one.
+    """
+    require_columns("readings", readings.columns, [*KEYS, "aqi", "co2_ppm", "reading_id"])
+    require_columns("weather", weather.columns, [*KEYS, "city", "weather_id"])
+    require_columns("renewables", shares.columns, ["city", "line_no"])
+    known = [(readings, READING_MEASURES), (weather, WEATHER_COLUMNS), (shares, ["renewable_share"])]
+    absent = [c for df, columns in known for c in columns if c not in df.columns]
+    convert = "temp_f" in absent and "temp_c" not in absent
+    extras = [[c for c in df.columns if c not in (*KEYS, "city", *columns)] for df, columns in known]
+    names = [c for extra in extras for c in extra]
+    clash = {c for c in names if names.count(c) > 1 or c in (*ENRICHED_COLUMNS, "n_r")}
+    if clash:
+        raise ValueError(f"more than one source carries {sorted(clash)}")
+    full = [
+        df.withColumns({c: F.lit(None).cast("double") for c in columns if c in absent}) for df, columns in known
+    ]
+    days = checkpoint(reading_days(full[0], extra=extras[0]))
+    rows = enrich_days(days, full[1], full[2], add_fahrenheit=convert, weather_extra=extras[1], share_extra=extras[2])
+    return rows.drop(*[c for c in absent if not (convert and c == "temp_f")])

@@ -94,9 +94,9 @@ def attach_daily(enriched: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def compute_kpis(enriched: DataFrame) -> dict[str, DataFrame]:
-    """The three KPI tables as lazy plans over one enriched frame."""
-    daily = daily_city(enriched)
+def compute_kpis(enriched: DataFrame, daily: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The three KPI tables over one enriched frame; ``daily`` is its ``daily_city`` where that is stored already."""
+    daily = daily or daily_city(enriched)
     return {
         "daily_city": daily,
         "aqi_categories": aqi_categories(enriched),

@@ -6,10 +6,8 @@ multiset is never materialised: callers describe it as rows of
 ``(name, value, weight)`` and ``weighted_medians`` works on the histogram of
 distinct values per name.
 
-A column with at most ``SINGLE_PASS_MAX`` distinct values is ranked in one
-window partition of its histogram (one task per column holding only its
-distinct values).  A larger column is selected in two levels so that no task
-holds all of its distinct values:
+Each column is selected in two levels, so that no task holds all of its
+distinct values:
 
 1. The distinct values of each column are cut into ``buckets`` value ranges
    with ``percentile_approx`` (a mergeable sketch), and the total weight per
@@ -49,11 +47,11 @@ def histogram(values: DataFrame, materialize: bool = True) -> DataFrame:
     return checkpoint(hist) if materialize else hist
 
 
-def _pick_middle(ranked: DataFrame) -> DataFrame:
-    """Per name, the mean of the values whose rank range [lo, hi) holds k1 and k2."""
+def _pick_middle(ranked: DataFrame, lower: bool = False) -> DataFrame:
+    """Per name, the mean of the values whose rank range [lo, hi) holds k1 and k2; with ``lower``, the first of them."""
     at_k1 = F.max(F.when((F.col("lo") <= F.col("k1")) & (F.col("k1") < F.col("hi")), F.col("value")))
     at_k2 = F.max(F.when((F.col("lo") <= F.col("k2")) & (F.col("k2") < F.col("hi")), F.col("value")))
-    return ranked.groupBy("name").agg(((at_k1 + at_k2) / 2).alias("median"))
+    return ranked.groupBy("name").agg((at_k1 if lower else (at_k1 + at_k2) / 2).alias("median"))
 
 
 def _one_row(per_name: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -64,16 +62,18 @@ def _one_row(per_name: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def weighted_medians(hist: DataFrame, names: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """One row with a ``median_<name>`` column per name, exact.
+def weighted_medians(
+    hist: DataFrame, names: Sequence[str], buckets: int = DEFAULT_BUCKETS, lower: bool = False
+) -> DataFrame:
+    """One row with a ``median_<name>`` column per name, exact; with ``lower``, always a value that occurs.
 
     ``hist`` is a ``histogram``: columns ``name`` (string), ``value``
     (double, not null) and ``weight`` (long, > 0).
     """
-    return _one_row(bucketed_medians(hist, buckets), names)
+    return _one_row(bucketed_medians(hist, buckets, lower), names)
 
 
-def bucketed_medians(hist: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def bucketed_medians(hist: DataFrame, buckets: int = DEFAULT_BUCKETS, lower: bool = False) -> DataFrame:
     """Per name, the exact median by range buckets, then ranks inside the middle buckets."""
 
     # Level 1: bucket boundaries over the distinct values of each column.
@@ -110,4 +110,4 @@ def bucketed_medians(hist: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFra
     ranked = inside.withColumn("hi", F.col("before") + F.sum("weight").over(by_value)).withColumn(
         "lo", F.col("hi") - F.col("weight")
     )
-    return _pick_middle(ranked)
+    return _pick_middle(ranked, lower)

@@ -1,4 +1,4 @@
-"""Idempotent upsert of late corrections into station-day air quality.
+"""Idempotent upserts: late corrections into station-day air quality, API records into station-day weather.
 
 The merge keeps, per ``(station_id, date)``, the correction that is newest by
 ``(corrected_at, correction_id)``.  Taking that maximum is commutative,
@@ -54,3 +54,22 @@ def apply_corrections(target: DataFrame, winners: DataFrame) -> DataFrame:
 def upsert(target: DataFrame, corrections: DataFrame) -> DataFrame:
     """Target station-days with the newest correction of each key applied."""
     return apply_corrections(target, latest_corrections(corrections))
+
+
+API_ORDER = ["fetched_at", "payload_id", "pos"]
+WEATHER_MEASURES = ["city", "lat", "lon", "temp_c", "temp_f", "humidity", "precip_mm"]
+
+
+def merge_weather(table: DataFrame, records: DataFrame) -> DataFrame:
+    """Station-day weather in which the latest API record of a day replaces its whole row.
+
+    Both inputs carry the keys, WEATHER_MEASURES, ``source`` and API_ORDER, null in
+    stored rows; so does the result, which later batches can be merged into.  Repeated
+    or reordered batches give the same table.  Rows with a null key match nothing and
+    stay as they are.
+    """
+    columns = [*WEATHER_MEASURES, "source", *API_ORDER]
+    keyed = F.col("station_id").isNotNull() & F.col("date").isNotNull()
+    both = table.where(keyed).select(*KEYS, *columns).unionByName(records.where(keyed).select(*KEYS, *columns))
+    latest = both.groupBy(*KEYS).agg(F.max_by(F.struct(*columns), F.struct(*API_ORDER)).alias("row"))
+    return latest.select(*KEYS, "row.*").unionByName(table.where(~keyed).select(*KEYS, *columns))

@@ -44,7 +44,7 @@ def joined_column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_joined_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate imputation medians (bounded rank error) over the joined rows."""
+    """Imputation medians that are values of the joined rows (the lower middle ones)."""
     return E.approx_joined_medians(*inputs(spark, data_dir))
 
 
@@ -53,8 +53,13 @@ def enriched_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.enrich(*inputs(spark, data_dir))
 
 
+def enriched_from_sources(readings: DataFrame, weather: DataFrame, shares: DataFrame) -> DataFrame:
+    """Enrich raw sources whose optional columns may be missing, carrying unknown columns along."""
+    return E.enrich_sources(*(tables.type_known(source) for source in (readings, weather, shares)))
+
+
 def enriched_with_approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As enriched_station_days, filled with approximate medians."""
+    """As enriched_station_days, filled with values that occur in the joined rows."""
     readings, weather, shares = inputs(spark, data_dir)
     medians = E.approx_joined_medians(readings, weather, shares)
     return E.enrich(readings, weather, shares, medians=medians)

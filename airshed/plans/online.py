@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators import enrich as E
+from airshed.session import checkpoint
 from airshed.sources import payloads as PL
 from airshed.sources import tables
 
@@ -60,4 +61,5 @@ def online_inputs(
 def online_enriched_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings enriched with API weather; Fahrenheit from the filled Celsius."""
     readings, weather, shares = online_inputs(spark, data_dir)
+    weather = checkpoint(weather)  # the enrichment reads it several times; responses are parsed once
     return E.enrich(readings, weather, shares, weather_order=("payload_id", "pos"), add_fahrenheit=True)

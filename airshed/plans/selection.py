@@ -1,23 +1,30 @@
-"""Jobs that restrict readings before enrichment, keep first readings, and
-merge late corrections."""
+"""Jobs that restrict readings before enrichment, keep first readings, merge late
+corrections and API weather, and find weather for days that lack it."""
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.functions.measures import celsius_to_fahrenheit
 from airshed.functions.parsing import parse_list
 from airshed.operators import enrich as E
 from airshed.operators import filters as FL
 from airshed.operators import kpis as K
 from airshed.operators import upsert as U
+from airshed.operators.audits import current_stations, weather_by_station
 from airshed.operators.dedup import keep_first
+from airshed.operators.nearest import nearest_weather
 from airshed.session import fresh_dir
 from airshed.sources import tables
+from airshed.sources.payloads import dated_weather
 from airshed.sources.sinks import write_parquet
 
+log = logging.getLogger("airshed")
+
 READING_COLUMNS = ["reading_id", "station_id", "date", "aqi", "co2_ppm", "pm25", "pm10", "o3", "received_at"]
 
 
@@ -108,3 +115,32 @@ def kpis_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     weather = tables.typed_weather(spark, data_dir)
     shares = tables.renewable_shares(spark, data_dir)
     return K.daily_city(E.enrich(readings, weather, shares, reading_order=(), fill_gaps=False))
+
+
+def upsert_weather_from_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the station-day weather with landed API responses merged in, and return it.
+
+    Records without a station or a date of their own are left out and counted.
+    """
+    order = {"fetched_at": "timestamp", "payload_id": "long", "pos": "int"}
+    stored = weather_by_station(tables.typed_weather(spark, data_dir)).withColumns(
+        {"source": F.lit("stored"), **{c: F.lit(None).cast(t) for c, t in order.items()}}
+    )
+    usable = F.col("station_id").isNotNull() & F.col("own_date") & F.col("date").isNotNull()
+    seen = Observation("api_records")
+    records = dated_weather(tables.payloads(spark, data_dir)).observe(
+        seen, F.count(F.lit(1)).alias("records"), F.count_if(~usable).alias("left_out")
+    )
+    records = records.where(usable).withColumns({"source": F.lit("api"), "temp_f": celsius_to_fahrenheit("temp_c")})
+    path = fresh_dir(spark, "station_day_weather")
+    write_parquet(U.merge_weather(stored, records), path)
+    log.info({"event": "weather_merged", "table": path, **seen.get})
+    return spark.read.parquet(path).drop(*order).select(*U.KEYS, *U.WEATHER_MEASURES, "source")
+
+
+def weather_from_nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For station-days with readings but no weather, that day's weather at the nearest station."""
+    weather = tables.typed_weather(spark, data_dir)
+    days = tables.typed_readings(spark, data_dir).where("station_id is not null and date is not null")
+    gaps = days.select(*U.KEYS).distinct().join(weather.select(*U.KEYS), U.KEYS, "left_anti")
+    return nearest_weather(gaps, current_stations(tables.stations(spark, data_dir)), weather_by_station(weather))

@@ -125,9 +125,19 @@ def weather_from_payloads(
 
 def weather_from_listed(listed: DataFrame, max_records: int | None = None) -> DataFrame:
     """Weather rows from responses that already carry ``records`` (see ``with_record_list``)."""
+    return _weather_rows(listed, max_records).select(*WEATHER_COLUMNS)
+
+
+def dated_weather(payloads: DataFrame) -> DataFrame:
+    """All weather rows of the responses, with ``fetched_at`` and whether the date is the record's own."""
+    return _weather_rows(with_record_list(payloads), None, "fetched_at")
+
+
+def _weather_rows(listed: DataFrame, max_records: int | None, *carried: str) -> DataFrame:
     elements = listed.select(
         "payload_id",
         "window_start",
+        *carried,
         F.posexplode(_first("records", max_records)).alias("pos", "e"),
     ).where(_is_object(F.col("e")))
     e = F.col("e")
@@ -144,4 +154,6 @@ def weather_from_listed(listed: DataFrame, max_records: int | None = None) -> Da
         parse_decimal(_get(e, "$.temperature", "string")).alias("temp_c"),
         parse_decimal(_get(e, "$.humidity", "string")).alias("humidity"),
         parse_decimal(_get(e, "$.precipitation", "string")).alias("precip_mm"),
+        F.coalesce(F.length(utc) > 0, F.lit(False)).alias("own_date"),
+        *carried,
     )

@@ -70,6 +70,14 @@ def type_renewables(raw: DataFrame) -> DataFrame:
     return raw.select("line_no", "city", parse_decimal("renewable_share").alias("renewable_share"))
 
 
+def type_known(raw: DataFrame) -> DataFrame:
+    """Type the columns that the jobs know, as far as they are there; leave all others as they are."""
+    rules = {"date": parse_day, "aqi": parse_decimal, "renewable_share": parse_decimal}
+    measures = ["co2_ppm", "pm25", "pm10", "o3", "lat", "lon", "temp_c", "temp_f", "humidity", "precip_mm"]
+    rules |= dict.fromkeys(measures, nan_to_null)
+    return raw.withColumns({c: rule(c) for c, rule in rules.items() if c in raw.columns})
+
+
 def type_corrections(raw: DataFrame) -> DataFrame:
     """Corrections with NaN measures as null."""
     return raw.select(
