@@ -7,8 +7,9 @@ by id, queries into blocks, and each pair of a shard and a block is a task of
 bounded size: it builds the shard's tree and searches it for the block.
 
 A branch is skipped if its nearest possible point is farther than ``reach`` times
-the distance of the k-th neighbour found so far.  One gives exact results; less
-skips more branches and may miss neighbours.
+the distance of the k-th neighbour found so far.  One, the default, gives exact
+results; less skips more branches and may miss neighbours, most of them where
+lengths differ, as the lift then makes up much of every distance.
 
 Vectors that are null, zero or hold null or non-finite components take no part,
 nor do rows with a null id.  All others have one length.  Equal scores rank by
@@ -99,7 +100,7 @@ def _search(vectors: pa.Table, queries: pa.Table, k: int, reach: float, longest:
     return pa.table({"query_id": names[query[top]], "vec_id": ids[row[top]], "score": score[top]})
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reach: float = 0.6, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reach: float = 1.0, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` to each row of ``queries`` but itself: query_id, rank, vec_id, score."""
 
     def usable(rows: DataFrame) -> DataFrame:

@@ -53,6 +53,19 @@ def test_neighbours_are_exact_with_full_reach(spark):
     assert [(r.query_id, r.rank, r.vec_id) for r in found] == expected
 
 
+def test_neighbours_are_exact_by_default_with_uneven_lengths(spark):
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(size=(4000, 16)) + 3 * draw.normal(size=(40, 16))[np.arange(4000) % 40]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 4
+    vectors[2000:] *= draw.lognormal(sigma=0.5, size=(2000, 1)).clip(max=4)
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 40 = 0"), k=10).collect()
+    scores = vectors[::40] @ vectors.T
+    scores[np.arange(100), np.arange(0, 4000, 40)] = -np.inf
+    assert {(r.query_id, r.vec_id) for r in found} == {(40 * i, j) for i, row in enumerate(np.argsort(-scores, axis=1)[:, :10].tolist()) for j in row}
+
+
 def test_token_counts_match_every_segmentation():
     scores = {"▁a": -2.0, "▁": -3.0, "a": -2.5, "b": -2.5, "ab": -3.0, "▁aba": -6.0, "ba": -4.0}
 
