@@ -2,9 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame, which is
 written as Parquet and read again as the next stage's ``docs``.  All stages but
-the last return the columns of ``documents``.  Documents with a null id cannot be
-told apart by later decisions and pass the filters; rows that share an id are kept
-or dropped together.
+the last return the columns of ``documents``.  Every row is judged by itself, also
+where ids are null or repeated.
 """
 
 from __future__ import annotations
@@ -29,10 +28,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return named.select(docs.columns)
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of each row's own in column row; stored, so that every reader sees the same numbers."""
+    return checkpoint(docs.withColumn("row", F.monotonically_increasing_id()))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    copies = near_duplicates(docs).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates: the one with the smallest id, null ids last."""
+    rows = number_rows(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    copies = near_duplicates(rows.withColumn("place", place), key="place").where(F.col("place") != F.col("component_id"))
+    return rows.join(copies.select("place.row"), "row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,8 +51,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    leaks = contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(docs)
+    leaks = contaminated(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), key="row")
+    return rows.join(leaks.select("row"), "row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
