@@ -22,8 +22,14 @@ from airshed.session import checkpoint, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without readable language; name the language where the label is missing."""
-    found = identify(docs, learn(docs.where(fold() != 2)), names=("found_language", "found_margin"))
+    """Drop documents without letters; name the language where the label is missing.
+
+    Where no document has a label to learn from, missing labels stay null.
+    """
+    samples = learn(docs.where(fold() != 2)) or learn(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, samples, names=("found_language", "found_margin"))
     named = found.where(F.col("found_language") != UNKNOWN).withColumn("lang", F.coalesce("lang", "found_language"))
     return named.select(docs.columns)
 

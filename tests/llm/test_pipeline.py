@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from airshed.llm.language import fold
 
 SCHEMA = "doc_id long, text string, lang string, n_chars long"
 
@@ -37,3 +39,14 @@ def test_one_copy_of_repeated_rows_stays(spark, benchmark):
     assert found == sorted([(1, twice), (0, unnamed), (5, mixed), (3, alone), (3, shared)])
     packed = corpus_pipeline.pack_sequences(spark, docs, folder)
     assert packed.where("piece = 0").count() == 5
+
+
+def test_documents_stay_without_labels_to_learn_from(spark):
+    draw = random.Random(9)
+    texts = [*(invented(draw, 20) for _ in range(20)), "12 !", "", None]
+    docs = spark.createDataFrame([(i, text, None, 0) for i, text in enumerate(texts)], SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert {(r.doc_id, r.lang) for r in kept} == {(i, None) for i in range(20)}
+    held_out = docs.withColumn("lang", F.when(fold() == 2, "xx"))
+    kept = corpus_pipeline.keep_known_languages(spark, held_out, "").collect()
+    assert {(r.doc_id, r.lang) for r in kept} == {(i, "xx") for i in range(20)}
