@@ -1,7 +1,8 @@
 """Visible text of web pages, laid out as a reader sees it.
 
 A tree is built from the tags first, with the end tags that HTML implies: a new
-paragraph, list item, row or cell closes the one before it.  Hidden parts (head,
+paragraph, list item, row or cell closes the one before it, and the first content
+of the page closes the head.  Hidden parts (head,
 scripts, ``hidden``, ``display: none`` and the like) are left out; all other text
 stays.  Blocks begin on a new line, paragraphs, headings, lists and tables are set
 off by an empty one, list items are marked and indented, and the cells of a table
@@ -35,6 +36,8 @@ CLOSED_BY = {
 }
 """Open elements that a start tag ends, up to the list or table that holds them."""
 SCOPES = {"ul", "ol", "dl", "table", "select"}
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
+"""Elements that may stand in the head; any other one, and text, ends it."""
 INVISIBLE = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*["']?true""", re.I)
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
@@ -66,9 +69,18 @@ def parse(page: str) -> Node:
             if last:
                 close(last)
 
+    def leave_head() -> None:
+        if path[-1].tag == "head":
+            close(next(i for i, x in enumerate(path) if x.tag == "head"))
+
+    def add_text(text: str) -> None:
+        if text.strip(" \t\n\r\f"):
+            leave_head()
+        path[-1].children.append(text)
+
     while match := TAG.search(page, at):
         if match.start() > at:
-            path[-1].children.append(unescape(page[at : match.start()]))
+            add_text(unescape(page[at : match.start()]))
         at, (end, tag, attributes) = match.end(), match.groups()
         if not tag:
             continue
@@ -77,6 +89,8 @@ def parse(page: str) -> Node:
             if opened[tag] > 0:
                 close(next(i for i in range(len(path) - 1, 0, -1) if path[i].tag == tag))
             continue
+        if tag not in IN_HEAD:
+            leave_head()
         if tag in BLOCKS:
             close_within_scope({"p"})
         if tag in CLOSED_BY:
@@ -91,7 +105,7 @@ def parse(page: str) -> Node:
             path.append(node)
             opened[tag] += 1
     if at < len(page):
-        path[-1].children.append(unescape(page[at:]))
+        add_text(unescape(page[at:]))
     return root
 
 

@@ -146,6 +146,9 @@ def test_damage_is_located(spark):
         ("</p></div>x<", "x<"),
         ("<b>" * 5000 + "deep", "deep"),
         ("", ""),
+        ("<html><head><meta charset=utf-8><title>t</title>\n<style>p {}</style><h1>One</h1><p>two", "One\n\ntwo"),
+        ("<head><title>t</title> bare text <p>more", "bare text\n\nmore"),
+        ("<head><noscript><img src=x> none</noscript><title>t</title></head><body>seen", "seen"),
     ],
 )
 def test_visible_text(page, text):
