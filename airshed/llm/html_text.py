@@ -38,7 +38,9 @@ CLOSED_BY = {
 SCOPES = {"ul", "ol", "dl", "table", "select"}
 IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 """Elements that may stand in the head; any other one, and text, ends it."""
-INVISIBLE = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*["']?true""", re.I)
+MAY_HIDE = re.compile(r"hidden|style", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>"']*))?""")
+DECLARATION = re.compile(r"""(?<![\w-])([\w-]++)\s*:((?:[^;"'(]|"[^"]*"|'[^']*'|\([^)]*\))*)""")
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -109,6 +111,21 @@ def parse(page: str) -> Node:
     return root
 
 
+def invisible(attributes: str) -> bool:
+    """Whether an element's attributes hide it: ``hidden``, or a style without display or visibility."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), value[1:-1] if value[:1] in ("'", '"') else value)
+    style: dict[str, str] = {}
+    for name, value in DECLARATION.findall(unescape(values.get("style", "")).lower()):
+        value, important, _ = value.partition("!")
+        if important or not style.get(name, "").endswith("!"):
+            style[name] = value.strip() + important
+    return "hidden" in values or style.get("display", "").rstrip("!") == "none" or style.get("visibility", "").rstrip("!") == "hidden"
+
+
 class Lines:
     """Text under construction, with pending breaks and spaces."""
 
@@ -145,7 +162,7 @@ def visible_text(page: str) -> str:
             continue
         tag = node.tag
         if enter:
-            if tag in HIDDEN or node.attributes and INVISIBLE.search(node.attributes):
+            if tag in HIDDEN or invisible(node.attributes):
                 continue
             steps.append((node, False))
             steps.extend((x, True) for x in reversed(node.children))

@@ -149,6 +149,8 @@ def test_damage_is_located(spark):
         ("<html><head><meta charset=utf-8><title>t</title>\n<style>p {}</style><h1>One</h1><p>two", "One\n\ntwo"),
         ("<head><title>t</title> bare text <p>more", "bare text\n\nmore"),
         ("<head><noscript><img src=x> none</noscript><title>t</title></head><body>seen", "seen"),
+        ("""<p title="the hidden valley">a<p alt='display: none'>b<p aria-hidden="true">c<p data-hidden=1 style="--display: none; display:block">d""", "a\n\nb\n\nc\n\nd"),
+        ("""a<b HIDDEN="">1</b><b id=x hidden>2</b><b style=display:none>3</b><b style="color: red; Visibility : hidden !important">4</b><b title="x"hidden>5</b>""", "a"),
     ],
 )
 def test_visible_text(page, text):
