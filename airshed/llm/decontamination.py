@@ -5,7 +5,9 @@
    with half as many dimensions as passages, gives a space in which passages with
    the same meaning-bearing words lie close.
 3. Every document is cut into overlapping passages; those whose cosine to a
-   benchmark passage reaches ``cosine`` are candidates.
+   benchmark passage reaches ``cosine`` are candidates.  So are those that hold
+   RUN words of an item in a row: common words weigh little, and a copy of an item
+   made of them would be lost beside rarer words.
 4. A candidate counts if the longest common subsequence of words covers
    ``coverage`` of the item, and ``answer_share`` of its answer: the words after
    which a reader knows the solution, by default the item's last five.
@@ -40,6 +42,8 @@ STRIDE, PASSAGE = 16, 32
 MIN_WORDS, ITEM_GROUP, ITEM_WORDS = 8, 500, 2_000
 LEAST_WEIGHT = 0.4
 """A passage whose benchmark words weigh less than this share of the lightest benchmark passage cannot hold one."""
+RUN, RUN_BITS = 5, 20
+"""Words in a row that make a candidate, and the size of the table that rules out most others."""
 SPARE, ROUNDS = 16, 3
 """Extra dimensions and repetitions of the randomised decomposition."""
 
@@ -65,6 +69,16 @@ class CommonSubsequence:
         return self.size - rest.bit_count()
 
 
+def _runs(numbers: np.ndarray) -> np.ndarray:
+    """A hash of the RUN words that begin at each place but the last few."""
+    values, count = numbers.astype(np.uint64) + np.uint64(1), max(0, len(numbers) - RUN + 1)
+    out = np.zeros(count, dtype=np.uint64)
+    for i in range(RUN):
+        out = (out + values[i : i + count]) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(32)
+    return out
+
+
 def _passages(words: list[str]) -> list[list[str]]:
     return [words[i : i + PASSAGE] for i in range(0, max(1, len(words) - STRIDE), STRIDE)]
 
@@ -166,10 +180,14 @@ def _search(spark: SparkSession, rows: DataFrame, known: list, kinds: T.StructTy
     lightest = LEAST_WEIGHT * min(weights[x].sum() for _, x in passages)
     weights = np.append(weights, 0.0)
     item_type = to_arrow_type(kinds["item"].dataType)
-    shared = spark.sparkContext.broadcast((number, weights, space, wanted, owner, known))
+    runs = [_runs(np.array([number[x] for x in words])) for _, words, _ in known]
+    run_hash, run_owner = np.unique(np.stack([np.concatenate(runs), np.repeat(np.arange(len(runs)), [len(x) for x in runs]).astype(np.uint64)]), axis=1)
+    shared = spark.sparkContext.broadcast((number, weights, space, wanted, owner, known, run_hash, run_owner.astype(np.int64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, weights, space, wanted, owner, known = shared.value
+        number, weights, space, wanted, owner, known, run_hash, run_owner = shared.value
+        listed = np.zeros(1 << RUN_BITS, dtype=bool)
+        listed[run_hash >> np.uint64(64 - RUN_BITS)] = True
         checks = [(CommonSubsequence(words), CommonSubsequence(answer)) for _, words, answer in known]
         for batch in batches:
             for part in slices(batch, "text", 1 << 18):
@@ -183,23 +201,30 @@ def _search(spark: SparkSession, rows: DataFrame, known: list, kinds: T.StructTy
                 goes_on = np.append(row[1:] == row[:-1], False)
                 weight = np.add.reduceat(weights[numbers], heads)
                 weight[:-1] += weight[1:] * goes_on[:-1]
+                hashes = _runs(numbers)
+                begins = np.flatnonzero(listed[hashes >> np.uint64(64 - RUN_BITS)])
+                low, high = (np.searchsorted(run_hash, hashes[begins], side) for side in ("left", "right"))
+                times = high - low
+                holds = np.repeat(np.searchsorted(heads, begins, "right") - 1, times)
+                held = run_owner[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
+                candidates = set(zip(holds.tolist(), held.tolist()))
                 full = weight >= lightest
-                used = full | np.append(False, (full & goes_on)[:-1])
-                if not full.any():
-                    continue
-                length = np.diff(np.append(heads, len(numbers)))
-                known_word = (numbers >= 0) & np.repeat(used, length)
-                length = np.add.reduceat(known_word, heads, dtype=np.int64)[used]
-                filled, ends = length > 0, np.cumsum(length)
-                halves = np.zeros((len(length), space.shape[1]), dtype=np.float32)
-                halves[filled] = np.add.reduceat(space[numbers[known_word]], (ends - length)[filled], axis=0)
-                at = np.cumsum(used) - 1
-                both = halves[at[full]]
-                both[goes_on[full]] += halves[at[full & goes_on] + 1]
-                place, passage = np.nonzero(unit(both) @ wanted >= cosine)
-                place = np.flatnonzero(full)[place]
+                if full.any():
+                    used = full | np.append(False, (full & goes_on)[:-1])
+                    length = np.diff(np.append(heads, len(numbers)))
+                    known_word = (numbers >= 0) & np.repeat(used, length)
+                    length = np.add.reduceat(known_word, heads, dtype=np.int64)[used]
+                    filled, ends = length > 0, np.cumsum(length)
+                    halves = np.zeros((len(length), space.shape[1]), dtype=np.float32)
+                    halves[filled] = np.add.reduceat(space[numbers[known_word]], (ends - length)[filled], axis=0)
+                    at = np.cumsum(used) - 1
+                    both = halves[at[full]]
+                    both[goes_on[full]] += halves[at[full & goes_on] + 1]
+                    place, passage = np.nonzero(unit(both) @ wanted >= cosine)
+                    place = np.flatnonzero(full)[place]
+                    candidates.update(zip(place.tolist(), owner[passage].tolist()))
                 out: dict[tuple[int, int], tuple[float, int]] = {}
-                for at, i in sorted(set(zip(place.tolist(), owner[passage].tolist()))):
+                for at, i in sorted(candidates):
                     (whole, solution), doc = checks[i], int(row[at])
                     first = max(0, int(heads[at] - begin[doc]) - whole.size)
                     region = texts[doc][first : int(heads[at] - begin[doc]) + PASSAGE + whole.size]

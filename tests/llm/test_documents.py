@@ -129,6 +129,18 @@ def test_contaminated_documents(spark):
     assert decontamination.contaminated(documents, benchmark.limit(0)).count() == 0
 
 
+def test_copies_of_an_item_made_of_common_words(spark):
+    draw = random.Random(11)
+    words = ["".join(draw.choices("abcdefghijklmnop", k=5)) for _ in range(600)]
+    common, rare = words[:15], words[15:]
+    items = [common, *(rare[i : i + 30] for i in range(0, 300, 30))]
+    texts = [draw.sample(rare[:300], 40) + (common if i % 3 == 0 else []) + draw.sample(rare[:300], 40) for i in range(300)]
+    documents = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = decontamination.contaminated(documents, benchmark).where("item_id = 0").collect()
+    assert sorted(r.doc_id for r in found) == list(range(0, 300, 3))
+
+
 def test_damage_is_located(spark):
     pages = spark.range(600).select((F.col("id") / 200).cast("int").alias("volume"), F.col("id").alias("key"), fixity.response_record(F.lit("u"), F.repeat(F.lit("x"), 900)).alias("record"))
     index = fixity.index_records(pages)
