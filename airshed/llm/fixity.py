@@ -9,6 +9,7 @@ one comparison and a damaged one a few nodes for each level.
 Records are hashed where they are read; only digests are shuffled.  A record with
 a null body counts as empty.  A volume that only one replica has is reported record by
 record.  Records of one replica at the same volume and offset are compared as a group.
+Records without a volume form one of their own.
 """
 
 from __future__ import annotations
@@ -68,7 +69,8 @@ def damaged_records(primary: DataFrame, replica: DataFrame) -> DataFrame:
 
     status is ``changed``, ``missing`` (from the replica) or ``extra`` (only there).
     """
-    ours, theirs = checkpoint(primary), checkpoint(replica)
+    # Joins do not match null volumes, but do match structs that hold a null.
+    ours, theirs = (checkpoint(x.withColumn("volume", F.struct("volume"))) for x in (primary, replica))
     trees = [checkpoint(merkle_tree(x)) for x in (ours, theirs)]
     suspect = None
     for level in range(LEVELS, -1, -1):
@@ -86,4 +88,4 @@ def damaged_records(primary: DataFrame, replica: DataFrame) -> DataFrame:
 
     both = there(ours, "a").join(there(theirs, "b"), ["volume", "offset"], "full").where(~F.col("a").eqNullSafe(F.col("b")))
     status = F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "extra").otherwise("changed")
-    return both.select("volume", "offset", F.coalesce("a_key", "b_key").alias("key"), status.alias("status"))
+    return both.select("volume.volume", "offset", F.coalesce("a_key", "b_key").alias("key"), status.alias("status"))

@@ -146,6 +146,9 @@ def test_damage_is_located(spark):
     index = fixity.index_records(pages)
     replica = index.where("key != 7").withColumn("digest", F.when(F.col("key") == 450, "0").otherwise(F.col("digest")))
     assert {(r.key, r.status) for r in fixity.damaged_records(index, replica).collect()} == {(7, "missing"), (450, "changed")}
+    unnamed = lambda rows: rows.withColumn("volume", F.when(F.col("volume") != 2, F.col("volume")))
+    found = fixity.damaged_records(unnamed(index), unnamed(replica)).collect()
+    assert {(r.volume, r.key, r.status) for r in found} == {(0, 7, "missing"), (None, 450, "changed")}
 
 
 @pytest.mark.parametrize(
