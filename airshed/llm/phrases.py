@@ -37,6 +37,8 @@ from airshed.session import checkpoint, release
 TRIE_PHRASES = 1 << 20
 SLOT_BITS, PAGE_BITS = 24, 16
 SLICE_BYTES = 8 << 20
+DIGIT_BITS = 11
+DIGITS = 1 << DIGIT_BITS
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 ENDS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
@@ -63,65 +65,68 @@ class Words:
 
 
 class DoubleArray:
-    """A trie of phrases of one length, given as rows of word hashes."""
+    """A trie of phrases of one length, given as rows of word hashes.
+
+    A word is two steps of DIGIT_BITS bits of its number, so that the children of a
+    state lie close together and states pack tightly.
+    """
 
     def __init__(self, phrases: np.ndarray):
         self.words = np.unique(phrases)
         symbols = np.searchsorted(self.words, phrases) + 1
-        spread = len(self.words) + 1
-        self.base, self.check = np.zeros(2 * spread, dtype=np.int64), np.full(2 * spread, -1, dtype=np.int64)
-        self.check[:spread] = 0
-        state, low = symbols[:, 0], spread
-        for depth in range(1, phrases.shape[1]):
-            edges, place = np.unique(state * spread + symbols[:, depth], return_inverse=True)
-            parent, child = edges // spread, edges % spread
-            begin = np.flatnonzero(np.append(True, parent[1:] != parent[:-1]))
-            count = np.diff(np.append(begin, len(edges)))
-            target = np.empty(len(edges), dtype=np.int64)
-            for i in np.argsort(-count, kind="stable").tolist():
-                mine = slice(begin[i], begin[i] + count[i])
-                self.base[parent[begin[i]]] = base = self._room(child[mine], low)
-                target[mine] = base + child[mine]
-                self.check[base + child[mine]] = parent[begin[i]]
-                while self.check[low] >= 0:
-                    low += 1
-            state = target[place]
-        self._grow(int(self.base.max()) + spread)
-
-    def _grow(self, size: int) -> None:
-        if (more := size - len(self.base)) > 0:
+        self.base, self.check = np.zeros(1 << 16, dtype=np.int32), np.full(1 << 16, -1, dtype=np.int32)
+        self.check[0], self.top, state = 0, 1, np.zeros(len(phrases), dtype=np.int64)
+        for word in symbols.T:
+            for digit in (word >> DIGIT_BITS & DIGITS - 1, word & DIGITS - 1):
+                edges, place = np.unique(state * DIGITS + digit, return_inverse=True)
+                state = self._place(edges // DIGITS, edges % DIGITS)[place]
+        self._grow(0)
+
+    def _grow(self, states: int) -> None:
+        """Make room for ``states`` behind those in use, and for a step out of any of them."""
+        if (more := self.top + states + 2 * DIGITS - len(self.base)) > 0:
             more = max(more, len(self.base))
-            self.base, self.check = np.append(self.base, np.zeros(more, np.int64)), np.append(self.check, np.full(more, -1))
-
-    def _room(self, children: np.ndarray, low: int) -> int:
-        """The first base near ``low`` that puts all ``children`` on free states, else one behind all states in use."""
-        self._grow(low + 4096 + 2 * len(self.words))
-        first = np.flatnonzero(self.check[low : low + 4096] < 0) + low - children[0]
-        fits = (self.check[first[:, None] + children[:64]] < 0).all(axis=1)
-        for base in first[fits].tolist():
-            if (self.check[base + children] < 0).all():
-                return base
-        tail = int(np.flatnonzero(self.check >= 0)[-1]) + 1
-        self._grow(tail + 2 * len(self.words))
-        return tail
-
-    def symbols(self, hashes: np.ndarray) -> np.ndarray:
-        """Number of each word, 0 where the trie has none of it."""
-        place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[place] == hashes, place + 1, 0)
+            self.base, self.check = np.append(self.base, np.zeros(more, np.int32)), np.append(self.check, np.full(more, -1, np.int32))
+
+    def _place(self, parent: np.ndarray, child: np.ndarray) -> np.ndarray:
+        """Give sorted edges their states: large families first, then single children into the gaps between them."""
+        begin = np.flatnonzero(np.append(True, parent[1:] != parent[:-1]))
+        count = np.diff(np.append(begin, len(parent)))
+        out, low = np.empty(len(parent), dtype=np.int64), 1
+        for i in np.argsort(-count, kind="stable")[: int((count > 1).sum())].tolist():
+            family = child[begin[i] : begin[i] + count[i]]
+            self._grow(DIGITS)
+            free = low + np.flatnonzero(self.check[low : low + 512] < 0)[:64]
+            bases = free[free > family[0]] - family[0]
+            fits = np.flatnonzero((self.check[bases[:, None] + family] < 0).all(axis=1))
+            if not len(fits):
+                low = min(self.top, low + 512)
+            base = bases[fits[0]] if len(fits) else self.top
+            out[begin[i] : begin[i] + count[i]] = states = base + family
+            self.base[parent[begin[i]]], self.check[states] = base, parent[begin[i]]
+            self.top = max(self.top, int(states[-1]) + 1)
+        single = begin[count == 1]
+        self._grow(len(single) + DIGITS)
+        states = DIGITS + np.flatnonzero(self.check[DIGITS : self.top + len(single) + DIGITS] < 0)[: len(single)]
+        out[single] = states
+        self.base[parent[single]], self.check[states] = states - child[single], parent[single]
+        self.top = max(self.top, int(states.max(initial=0)) + 1)
+        return out
 
     def accepted(self, hashes: np.ndarray, piece: np.ndarray, length: int) -> np.ndarray:
         """The state that the ``length`` words from each position lead to, 0 for none; all positions step together."""
-        symbols = self.symbols(hashes)
+        place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        symbols = np.where(self.words[place] == hashes, place + 1, 0)
         at = np.flatnonzero(symbols)
-        state = symbols[at]
-        for step in range(1, length):
-            inside = at + step < len(hashes)
-            at, state = at[inside], state[inside]
-            word = symbols[at + step]
-            onward = self.base[state] + word
-            goes = (word > 0) & (piece[at + step] == piece[at]) & (self.check[onward] == state)
-            at, state = at[goes], onward[goes]
+        state = np.zeros(len(at), dtype=np.int64)
+        for step in range(length):
+            at, state = at[inside := at + step < len(hashes)], state[inside]
+            goes = (symbols[at + step] > 0) & (piece[at + step] == piece[at])
+            at, state = at[goes], state[goes]
+            for shift in (DIGIT_BITS, 0):
+                onward = self.base[state] + (symbols[at + step] >> shift & DIGITS - 1)
+                goes = self.check[onward] == state
+                at, state = at[goes], onward[goes]
         out = np.zeros(len(hashes), dtype=np.int64)
         out[at] = state
         return out
