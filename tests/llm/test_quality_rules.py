@@ -9,7 +9,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from airshed.llm import quality
+from airshed.llm import quality_rules as quality
 
 
 def texts() -> list[str | None]:
