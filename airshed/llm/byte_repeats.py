@@ -169,12 +169,33 @@ def _compare(table: pa.Table, window: int, parts: int) -> pa.Table:
     return pa.table({"block": table.column("block"), "part": table.column("part"), "answer": pa.array(answers, pa.binary())})
 
 
-def remove_repeated_bytes(documents: DataFrame, text: str = "text", window: int = 400, crowd: int = 20_000, whole_characters: bool = False) -> DataFrame:
+def _begins(found: Stretches, marked: np.ndarray) -> np.ndarray:
+    """Where a run of ``marked`` bytes begins within its text."""
+    begins = marked & ~np.append(False, marked[:-1])[: len(marked)]
+    heads = found.offsets[:-1][np.diff(found.offsets) > 0]
+    begins[heads] = marked[heads]
+    return begins
+
+
+def _long_spans(found: Stretches, gone: np.ndarray, least_words: int) -> np.ndarray:
+    """The bytes of ``gone`` in spans of ``least_words`` whole words, without the white space before them."""
+    solid = ~((found.bytes == 32) | ((found.bytes >= 9) & (found.bytes <= 13)))
+    heads = _begins(found, solid)
+    word = np.cumsum(heads)
+    whole = np.bincount(word[solid & ~gone], minlength=int(heads.sum()) + 1) == 0
+    whole[0] = False
+    gone = gone & whole[word]
+    span = np.cumsum(_begins(found, gone)) * gone
+    return gone & (np.bincount(span[heads], minlength=int(span.max(initial=0)) + 1) >= least_words)[span]
+
+
+def remove_repeated_bytes(documents: DataFrame, text: str = "text", window: int = 400, crowd: int = 20_000, whole_characters: bool = False, least_words: int = 0) -> DataFrame:
     """``documents`` with four more columns: kept (the remaining bytes), n_bytes, n_removed and n_spans.
 
     A removed span may begin or end within a character, so ``kept`` is binary.
     With ``whole_characters`` the rest of such a character goes too, and ``kept``
-    is valid UTF-8.
+    is valid UTF-8.  With ``least_words`` only spans of that many words go, and words
+    are not cut.
     """
     names = documents.columns
     plain = documents.toDF(*(f"c{i}" for i in range(len(names))))
@@ -247,11 +268,10 @@ def remove_repeated_bytes(documents: DataFrame, text: str = "text", window: int
             if whole_characters and size:
                 heads = np.flatnonzero(found.bytes & 0xC0 != 0x80)
                 gone = np.repeat(np.logical_or.reduceat(gone, heads), np.diff(np.append(heads, size)))
+            if least_words:
+                gone = _long_spans(found, gone, least_words)
             kept, total = found.bytes[~gone], np.concatenate([[0], np.cumsum(gone)])[found.offsets]
-            begins = gone & ~np.append(False, gone[:-1])[:size]
-            heads = found.offsets[:-1][np.diff(found.offsets) > 0]
-            begins[heads] = gone[heads]
-            spans = np.concatenate([[0], np.cumsum(begins)])[found.offsets]
+            spans = np.concatenate([[0], np.cumsum(_begins(found, gone))])[found.offsets]
             places = pa.py_buffer((found.offsets - total).astype(np.int64))
             kept = pa.Array.from_buffers(pa.large_binary(), rows.num_rows, [None, places, pa.py_buffer(kept)]).cast(pa.binary())
             numbers = [pa.array(np.diff(x), pa.int64()) for x in (found.offsets, total, spans)]

@@ -50,3 +50,21 @@ def test_documents_stay_without_labels_to_learn_from(spark):
     held_out = docs.withColumn("lang", F.when(fold() == 2, "xx"))
     kept = corpus_pipeline.keep_known_languages(spark, held_out, "").collect()
     assert {(r.doc_id, r.lang) for r in kept} == {(i, "xx") for i in range(20)}
+
+
+def test_short_words_of_a_shared_passage_and_columns_of_any_name(spark, benchmark):
+    folder, _ = benchmark
+    draw = random.Random(12)
+    passage = " ".join("".join(draw.choices("abcdefgh", k=draw.randint(2, 3))) for _ in range(51))
+    own = [(invented(draw, 80), invented(draw, 80)) for _ in range(6)]
+    texts = [f"{a} {passage if i < 2 else ''} {b}" for i, (a, b) in enumerate(own)]
+    extra = "row long, kept string, n_removed int, found_language string, c1 int, order int, text_ int"
+    docs = spark.createDataFrame([(i, text, None, len(text), 10 + i, "k", 3, "f", 4, 5, 6) for i, text in enumerate(texts)], f"{SCHEMA}, {extra}")
+    before = docs.columns
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.checkpoint(stage(spark, docs, folder))
+        assert docs.columns == before, name
+    found = docs.orderBy("doc_id").collect()
+    assert [tuple(r)[4:] for r in found] == [(10 + i, "k", 3, "f", 4, 5, 6) for i in range(6)]
+    assert [(r.text.split(), r.n_chars) for r in found] == [([*a.split(), *b.split()], len(r.text)) for (a, b), r in zip(own, found)]
+    assert corpus_pipeline.pack_sequences(spark, docs, folder).where("piece = 0").count() == 6

@@ -60,6 +60,31 @@ def test_whole_characters_stay_valid(documents):
         row.kept.decode("utf-8")
 
 
+def test_spans_of_few_words_stay(spark):
+    draw = random.Random(8)
+    words = lambda n: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(n))
+    short, long = words(20), words(40)
+    rows = [(f"{words(9)} {x} {words(9)}",) for x in (short, short, long, long)]
+    found = remove_repeated_bytes(spark.createDataFrame(rows, "text string"), window=100, least_words=35).collect()
+    assert sorted(r.n_spans for r in found) == [0, 0, 1, 1]
+    assert all((r.n_removed >= len(long)) == (long in r.text) for r in found)
+
+
+def test_default_window_on_stored_documents(spark, small_dir):
+    documents = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
+    texts = [(r.doc_id, (r.text or "").encode()) for r in documents.collect()]
+    count = Counter(text[i : i + 400] for _, text in texts for i in range(len(text) - 399))
+    rest = {}
+    for key, text in texts:
+        gone = np.zeros(len(text) + 1, dtype=int)
+        for i in range(len(text) - 399):
+            if count[text[i : i + 400]] > 1:
+                gone[i] += 1
+                gone[i + 400 if i + 400 < len(text) else len(text)] -= 1
+        rest[key] = bytes(x for x, depth in zip(text, np.cumsum(gone)) if not depth)
+    assert {r.doc_id: bytes(r.kept) for r in remove_repeated_bytes(documents).collect()} == rest
+
+
 def test_no_rows(documents):
     assert remove_repeated_words(documents.drop("n_removed").limit(0)).count() == 0
     assert remove_repeated_bytes(documents.drop("n_removed").limit(0)).count() == 0
