@@ -107,20 +107,36 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def release(*tables: DataFrame) -> None:
     """Remove tables that ``checkpoint`` made in this process, once nothing reads them any more."""
-    for table in tables:
-        for path in {name.rsplit("/", 1)[0] for name in table.inputFiles()}:
-            _remove(next((p for p in _staged if path.endswith(p.split("://")[-1].removeprefix("file:"))), None))
+    for path in _paths(*tables):
+        _remove(path)
+
+
+def staged() -> frozenset[str]:
+    """The folders of all tables that ``checkpoint`` made in this process and that still stand."""
+    return frozenset(_staged)
+
+
+def release_all_but(others: frozenset[str], *tables: DataFrame) -> None:
+    """Remove what ``checkpoint`` made since ``others`` were staged, apart from ``tables``."""
+    for path in _staged - others - _paths(*tables):
+        _remove(path)
 
 
 _staged: set[str] = set()
 
 
-def _remove(path: str | None) -> None:
-    if path is None:
-        return
+def _paths(*tables: DataFrame) -> set[str]:
+    """The staged folders that ``tables`` read."""
+    folders = {name.rsplit("/", 1)[0] for table in tables for name in table.inputFiles()}
+    return {path for path in _staged if any(x.endswith(path.split("://")[-1].removeprefix("file:")) for x in folders)}
+
+
+def _remove(path: str) -> None:
+    context = SparkContext._active_spark_context
     jvm = SparkContext._jvm
+    settings = context._jsc.hadoopConfiguration() if context and context._jsc else jvm.org.apache.hadoop.conf.Configuration()
     folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(folder, True)
+    folder.getFileSystem(settings).delete(folder, True)
     _staged.discard(path)
 
 
