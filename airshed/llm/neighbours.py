@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHARD_ROWS, LEAF_ROWS = 16_384, 512
+SPARE, SLACK = 8, 1e-7
+"""Further neighbours that a search keeps, and a share of the vectors' length by which it looks farther, as sums are rounded."""
 
 
 class VantagePointTree:
@@ -47,23 +49,23 @@ class VantagePointTree:
         return np.sqrt(np.maximum(squares, 0))
 
     def search(self, queries: np.ndarray, k: int, reach: float) -> np.ndarray:
-        """Rows of the ``k`` nearest points of each query, -1 where there are fewer."""
-        best = np.full((len(queries), k), np.inf)
-        rows = np.full((len(queries), k), -1)
+        """Rows of the ``k`` nearest points of each query, -1 where there are fewer; equal ones rank by row."""
+        best, rows = np.full((len(queries), k), -np.inf), np.full((len(queries), k), -1)
+        size = np.einsum("ij,ij->i", queries, queries) + self.squares.max()
 
         def visit(node, some: np.ndarray) -> None:
             if not len(some):
                 return
             if isinstance(node, np.ndarray):
-                distance = np.concatenate([best[some], self._distance(queries[some], node)], axis=1)
+                score = np.concatenate([best[some], queries[some] @ self.points[node].T], axis=1)
                 found = np.concatenate([rows[some], np.broadcast_to(node, (len(some), len(node)))], axis=1)
-                keep = np.argpartition(distance, k - 1, axis=1)[:, :k]
-                best[some], rows[some] = np.take_along_axis(distance, keep, 1), np.take_along_axis(found, keep, 1)
+                keep = _largest(score, found, k)
+                best[some], rows[some] = np.take_along_axis(score, keep, 1), np.take_along_axis(found, keep, 1)
                 return
             vantage, inner, outer, near, far = node
             distance = self._distance(queries[some], np.array([vantage]))[:, 0]
             inside = distance <= (inner + outer) / 2
-            limit = lambda: best[some].max(axis=1) * reach
+            limit = lambda: reach * np.sqrt(np.maximum(size[some] - 2 * best[some].min(axis=1), 0)) + SLACK * np.sqrt(size[some])
             visit(near, some[inside])
             visit(far, some[inside & (outer - distance <= limit())])
             visit(far, some[~inside])
@@ -73,6 +75,15 @@ class VantagePointTree:
         return rows
 
 
+def _largest(score: np.ndarray, number: np.ndarray, k: int) -> np.ndarray:
+    """Columns of the ``k`` largest scores in each row; of equal ones those with the smallest numbers."""
+    keep = np.argpartition(-score, k - 1, axis=1)[:, :k]
+    least = np.take_along_axis(score, keep, 1).min(axis=1)
+    tied = np.flatnonzero((score >= least[:, None]).sum(axis=1) > k)
+    keep[tied] = np.lexsort((number[tied], -score[tied]))[:, :k]
+    return keep
+
+
 def _search(vectors: pa.Table, queries: pa.Table, k: int, reach: float, longest: float) -> pa.Table:
     matrix = lambda table: np.stack(table.column("vector").to_numpy()).astype(np.float64) if len(table) else np.zeros((0, 1))
     points, wanted, ids, names = matrix(vectors), matrix(queries), vectors.column("id").to_numpy(), queries.column("id").to_numpy()
@@ -81,11 +92,13 @@ def _search(vectors: pa.Table, queries: pa.Table, k: int, reach: float, longest:
     order = np.argsort(ids, kind="stable")
     points, ids = points[order], ids[order]
     _, first, inverse = np.unique(points.view(f"V{points.shape[1] * 8}")[:, 0], return_index=True, return_inverse=True)
+    by_id = np.argsort(first)
+    first, inverse = first[by_id], np.argsort(by_id)[inverse]
     by_point = np.argsort(inverse, kind="stable")
     begin = np.searchsorted(inverse[by_point], np.arange(len(first) + 1))
     lift = np.sqrt(np.maximum(longest - np.einsum("ij,ij->i", points[first], points[first]), 0))
     tree = VantagePointTree(np.c_[points[first], lift])
-    rows = tree.search(np.c_[wanted, np.zeros(len(wanted))], min(k + 1, len(first)), reach)
+    rows = tree.search(np.c_[wanted, np.zeros(len(wanted))], min(k + 1 + SPARE, len(first)), reach)
     query, point = np.repeat(np.arange(len(rows)), rows.shape[1]), rows.ravel()
     query, point = query[point >= 0], point[point >= 0]
     copies = np.minimum(np.diff(begin)[point], k + 1)
