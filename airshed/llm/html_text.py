@@ -9,7 +9,8 @@ off by an empty one, list items are marked and indented, and the cells of a tabl
 are aligned.
 
 A null page gives null, an empty one an empty text.  Broken markup never fails:
-stray end tags are ignored and open elements end with the page.
+stray end tags are ignored, open elements end with the page, and a tag with an open
+quote ends at the next ``>``.  Time grows with the length of a page only.
 """
 
 from __future__ import annotations
@@ -24,7 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.llm.blocks import with_fields
 
-TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>""", re.S)
+TAG, PLAIN_TAG = (
+    re.compile(rf"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)({attributes})>", re.S)
+    for attributes in (r"""(?:[^"'>]++|"[^"]*"|'[^']*')*+""", "[^>]*")
+)
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style textarea title iframe noembed noframes xmp".split())
 HIDDEN = set("head script style title template noscript iframe noembed noframes object datalist svg audio video canvas".split())
@@ -54,7 +58,8 @@ class Node:
 def parse(page: str) -> Node:
     """The tree of a page; children are nodes and strings."""
     root = Node("")
-    path, opened, at = [root], Counter(), 0
+    path, opened = [root], Counter()
+    at, done, last, tags = 0, 0, page.rfind(">"), TAG
 
     def close(depth: int) -> None:
         opened.subtract(x.tag for x in path[depth:])
@@ -80,10 +85,16 @@ def parse(page: str) -> Node:
             leave_head()
         path[-1].children.append(text)
 
-    while match := TAG.search(page, at):
-        if match.start() > at:
-            add_text(unescape(page[at : match.start()]))
-        at, (end, tag, attributes) = match.end(), match.groups()
+    while (at := page.find("<", max(at, done))) >= 0 and (at < last or page.startswith("<!--", at)):
+        match = tags.match(page, at)
+        if match is None and (match := PLAIN_TAG.match(page, at)):
+            tags = PLAIN_TAG  # a quote stays open to the end of the page, so quotes mean nothing from here on
+        if match is None:
+            at += 1
+            continue
+        if at > done:
+            add_text(unescape(page[done:at]))
+        done, (end, tag, attributes) = match.end(), match.groups()
         if not tag:
             continue
         tag = tag.lower()
@@ -100,14 +111,14 @@ def parse(page: str) -> Node:
         node = Node(tag, attributes)
         path[-1].children.append(node)
         if tag in RAW:
-            stop = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            node.children.append(unescape(page[at : stop.start() if stop else len(page)]))
-            at = stop.end() if stop else len(page)
+            stop = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, done)
+            node.children.append(unescape(page[done : stop.start() if stop else len(page)]))
+            done = stop.end() if stop else len(page)
         elif tag not in VOID and not attributes.endswith("/"):
             path.append(node)
             opened[tag] += 1
-    if at < len(page):
-        add_text(unescape(page[at:]))
+    if done < len(page):
+        add_text(unescape(page[done:]))
     return root
 
 
@@ -204,7 +215,8 @@ def visible_text(page: str) -> str:
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
-    """``pages`` with the visible text of column ``html`` in one more column, visible_text."""
+    """``pages`` with the visible text of column ``html`` in column visible_text, which replaces one of that name."""
+    pages = pages.drop("visible_text")
     plain = pages.toDF(*(f"c{i}" for i in range(len(pages.columns))))
     at = pages.columns.index(html)
 
