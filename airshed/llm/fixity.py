@@ -8,8 +8,10 @@ one comparison and a damaged one a few nodes for each level.
 
 Records are hashed where they are read; only digests are shuffled.  A record with
 a null body counts as empty.  A volume that only one replica has is reported record by
-record.  Records of one replica at the same volume and offset are compared as a group.
-Records without a volume form one of their own.
+record.  Within damaged ranges, records are matched by their digests, in place first
+and then wherever they stand, so a lost record that shifts all others is one finding.  What is left is
+matched by key; damaged records of one key in a volume are one finding.  Records
+without a volume form one of their own.
 """
 
 from __future__ import annotations
@@ -82,10 +84,20 @@ def damaged_records(primary: DataFrame, replica: DataFrame) -> DataFrame:
         suspect = a.join(b, ["volume", "range"], "full").where(~F.col("a").eqNullSafe(F.col("b"))).select("volume", "range")
     ranges = checkpoint(suspect)
 
-    def there(index: DataFrame, name: str) -> DataFrame:
-        inside = index.withColumn("range", F.shiftright("offset", LEAF_BITS)).join(ranges, ["volume", "range"], "left_semi")
-        return inside.groupBy("volume", "offset").agg(F.min("key").alias(f"{name}_key"), F.sort_array(F.collect_list("digest")).alias(name))
+    def inside(index: DataFrame) -> DataFrame:
+        found = index.withColumn("range", F.shiftright("offset", LEAF_BITS)).join(ranges, ["volume", "range"], "left_semi")
+        return checkpoint(found.select("volume", F.struct("key").alias("key"), "offset", "digest"))
 
-    both = there(ours, "a").join(there(theirs, "b"), ["volume", "offset"], "full").where(~F.col("a").eqNullSafe(F.col("b")))
+    def unmatched(rows: DataFrame, others: DataFrame, *columns: str) -> DataFrame:
+        return rows.join(others, ["volume", "digest", *columns], "left_anti")
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("copy", F.row_number().over(Window.partitionBy("volume", "digest").orderBy("offset")))
+
+    a, b = inside(ours), inside(theirs)
+    a, b = numbered(unmatched(a, b, "offset")), numbered(unmatched(b, a, "offset"))
+    lost, new = unmatched(a, b, "copy"), unmatched(b, a, "copy")
+    side = lambda rows, name: rows.groupBy("volume", "key").agg(F.min("offset").alias(name))
+    both = side(lost, "a").join(side(new, "b"), ["volume", "key"], "full")
     status = F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "extra").otherwise("changed")
-    return both.select("volume.volume", "offset", F.coalesce("a_key", "b_key").alias("key"), status.alias("status"))
+    return both.select("volume.volume", F.coalesce("a", "b").alias("offset"), "key.key", status.alias("status"))
