@@ -118,9 +118,9 @@ def held_elsewhere(keys: np.ndarray, block: np.ndarray) -> np.ndarray:
     return out
 
 
-def part_count(frame: DataFrame) -> int:
-    """Parts to deal keys into: a few for each shuffle partition, so that their sizes even out."""
-    return 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def part_count(stored: DataFrame) -> int:
+    """Parts to deal the keys of stored blocks into: one for a few blocks, and some for each shuffle partition."""
+    return max(4 * int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")), stored.count() // 4)
 
 
 def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:

@@ -199,8 +199,9 @@ def remove_repeated_bytes(documents: DataFrame, text: str = "text", window: int
     """
     names = documents.columns
     plain = documents.toDF(*(f"c{i}" for i in range(len(names))))
-    column, parts = names.index(text), B.part_count(documents)
+    column = names.index(text)
     stored = B.pack(plain, f"c{column}")
+    parts = B.part_count(stored)
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows, _ in B.each_block(batches):

@@ -89,8 +89,9 @@ def remove_repeated_words(documents: DataFrame, text: str = "text", window: int
         raise ValueError(f"window must be at least {PERIOD + 4} words")
     names = documents.columns
     plain = documents.toDF(*(f"c{i}" for i in range(len(names))))
-    stored = B.pack(plain, f"c{names.index(text)}")
-    column, parts = names.index(text), B.part_count(documents)
+    column = names.index(text)
+    stored = B.pack(plain, f"c{column}")
+    parts = B.part_count(stored)
     question = "part int, block long, keys binary"
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
