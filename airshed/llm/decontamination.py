@@ -2,8 +2,8 @@
 
 1. Words of the benchmark are weighted by how few corpus documents hold them.
 2. A randomised singular value decomposition of the benchmark's TF-IDF passages,
-   with half as many dimensions as passages, gives a space in which passages with
-   the same meaning-bearing words lie close.
+   with half as many dimensions as passages up to RANK, gives a space in which
+   passages with the same meaning-bearing words lie close.
 3. Every document is cut into overlapping passages; those whose cosine to a
    benchmark passage reaches ``cosine`` are candidates.  So are those that hold
    RUN words of an item in a row: common words weigh little, and a copy of an item
@@ -13,10 +13,11 @@
    which a reader knows the solution, by default the item's last five.
 
 Words are runs of letters and digits in lower case.  Null and empty documents
-match nothing.  Items with fewer than ``MIN_WORDS`` words cannot be told from
-chance and match nothing; repeated items are reported under each of their ids.
-The benchmark is taken in groups of ITEM_GROUP items, each with a pass over the
-corpus, so what is broadcast has a fixed bound.
+match nothing.  Items with fewer than ``MIN_WORDS`` words must be there in full, and
+those with fewer than RUN cannot be told from chance and match nothing; repeated
+items are reported under each of their ids.  The benchmark is taken in groups of about
+GROUP_LETTERS letters, each with a pass over the corpus, and the space has RANK
+dimensions at most, so what is broadcast stays small.
 """
 
 from __future__ import annotations
@@ -37,9 +38,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from airshed.llm.blocks import with_fields
 from airshed.llm.hashing import slices
 
-WORD = re.compile(r"[^\W_]+")
+WORD = re.compile(r"\w+")
 STRIDE, PASSAGE = 16, 32
-MIN_WORDS, ITEM_GROUP, ITEM_WORDS = 8, 500, 2_000
+MIN_WORDS, ITEM_WORDS, GROUP_LETTERS = 8, 2_000, 1_000_000
+RANK = 128
+"""Most dimensions of the latent space."""
 LEAST_WEIGHT = 0.4
 """A passage whose benchmark words weigh less than this share of the lightest benchmark passage cannot hold one."""
 RUN, RUN_BITS = 5, 20
@@ -79,6 +82,16 @@ def _runs(numbers: np.ndarray) -> np.ndarray:
     return out
 
 
+def _words(text: str | None) -> list[str]:
+    return WORD.findall(text.lower().replace("_", " ")) if text else []
+
+
+def _parts(words: list[str]) -> list[list[str]]:
+    """A long item in parts of ITEM_WORDS words, the last of which takes a short rest too."""
+    heads = range(0, max(1, len(words) - MIN_WORDS + 1), ITEM_WORDS)
+    return [words[a : b or None] for a, b in zip(heads, [*heads[1:], 0])]
+
+
 def _passages(words: list[str]) -> list[list[str]]:
     return [words[i : i + PASSAGE] for i in range(0, max(1, len(words) - STRIDE), STRIDE)]
 
@@ -91,7 +104,7 @@ def document_frequency(documents: DataFrame, vocabulary: list[str]) -> np.ndarra
         count: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column(0):
-                count.update(place.value.keys() & set(WORD.findall((text.as_py() or "").lower())))
+                count.update(place.value.keys() & set(_words(text.as_py())))
         yield pa.RecordBatch.from_pydict({"word": pa.array([place.value[x] for x in count], pa.int32()), "n": pa.array(count.values(), pa.int64())})
 
     out = np.zeros(len(vocabulary))
@@ -147,18 +160,16 @@ def contaminated(
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     items = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text"), (F.col(answer) if answer else F.lit(None).cast("string")).alias("answer"))
     items = items.where(F.length("text") > 0)
-    groups = items.count() // ITEM_GROUP + 1
+    groups = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // GROUP_LETTERS + 1
     kinds = T.StructType([*with_fields(rows.select("id")).fields, *with_fields(items.select("item"), covered="double", first_word="long").fields])
     found = []
     for group in range(groups):
         # A long item is taken by its parts, so that an item's words are bounded too.
         known = []
         for row in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(groups)) == group).toLocalIterator():
-            words = WORD.findall(row.text.lower())
-            for i in range(0, len(words), ITEM_WORDS):
-                part = words[i : i + ITEM_WORDS]
-                if len(part) >= MIN_WORDS:
-                    known.append((row.item, part, WORD.findall(row.answer.lower()) if row.answer else part[-5:]))
+            for part in _parts(_words(row.text)):
+                if len(part) >= RUN:
+                    known.append((row.item, part, _words(row.answer) or part[-5:]))
         if known:
             found.append(_search(spark, rows, known, kinds, cosine, coverage, answer_share))
     result = reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], kinds)
@@ -172,7 +183,7 @@ def _search(spark: SparkSession, rows: DataFrame, known: list, kinds: T.StructTy
     frequency = document_frequency(rows.select("text"), vocabulary)
     weights = np.log((frequency.max() + 2) / (frequency + 1))
     passages = [(i, [number[x] for x in part]) for i, (_, words, _) in enumerate(known) for part in _passages(words)]
-    basis = latent_basis(spark.createDataFrame([(x,) for _, x in passages], "words array<int>"), weights, len(passages) // 2 + 1)
+    basis = latent_basis(spark.createDataFrame([(x,) for _, x in passages], "words array<int>"), weights, min(RANK, len(passages) // 2 + 1))
     space = (basis * weights[:, None]).astype(np.float32)
     unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
     wanted = unit(np.stack([space[x].sum(axis=0) for _, x in passages])).T
@@ -191,7 +202,7 @@ def _search(spark: SparkSession, rows: DataFrame, known: list, kinds: T.StructTy
         checks = [(CommonSubsequence(words), CommonSubsequence(answer)) for _, words, answer in known]
         for batch in batches:
             for part in slices(batch, "text", 1 << 18):
-                texts = [WORD.findall((x.as_py() or "").lower()) for x in part.column(1)]
+                texts = [_words(x.as_py()) for x in part.column(1)]
                 numbers = np.fromiter(map(number.get, chain.from_iterable(texts), repeat(-1)), np.int64, sum(map(len, texts)))
                 begin = np.concatenate([[0], np.cumsum([len(x) for x in texts])])
                 heads = np.concatenate([np.arange(a, b, STRIDE) for a, b in zip(begin[:-1], begin[1:])])
@@ -228,10 +239,11 @@ def _search(spark: SparkSession, rows: DataFrame, known: list, kinds: T.StructTy
                     (whole, solution), doc = checks[i], int(row[at])
                     first = max(0, int(heads[at] - begin[doc]) - whole.size)
                     region = texts[doc][first : int(heads[at] - begin[doc]) + PASSAGE + whole.size]
-                    if whole.at_most(set(region)) < coverage * whole.size:
+                    needed = coverage if whole.size >= MIN_WORDS else 1
+                    if whole.at_most(set(region)) < needed * whole.size:
                         continue
                     share = whole.length(region) / whole.size
-                    if share >= coverage and solution.length(region) >= answer_share * solution.size and share > out.get((doc, i), (0,))[0]:
+                    if share >= needed and solution.length(region) >= answer_share * solution.size and share > out.get((doc, i), (0,))[0]:
                         out[doc, i] = (share, first)
                 source = part.column(0).take(pa.array([doc for doc, _ in out], pa.int64()))
                 names = pa.array([known[i][0] for _, i in out], item_type)

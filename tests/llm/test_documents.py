@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -66,6 +67,17 @@ def test_neighbours_are_exact_by_default_with_uneven_lengths(spark):
     assert {(r.query_id, r.vec_id) for r in found} == {(40 * i, j) for i, row in enumerate(np.argsort(-scores, axis=1)[:, :10].tolist()) for j in row}
 
 
+def test_equal_scores_rank_by_id(spark):
+    vectors = np.random.default_rng(4).integers(-2, 3, (3000, 6)).astype(float)
+    vectors[:, 0] += vectors.any(axis=1) == 0
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0")).orderBy("query_id", "rank").collect()
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :20]
+    assert [r.vec_id for r in found] == best.ravel().tolist()
+
+
 def test_token_counts_match_every_segmentation():
     scores = {"▁a": -2.0, "▁": -3.0, "a": -2.5, "b": -2.5, "ab": -3.0, "▁aba": -6.0, "ba": -4.0}
 
@@ -129,6 +141,20 @@ def test_contaminated_documents(spark):
     assert decontamination.contaminated(documents, benchmark.limit(0)).count() == 0
 
 
+def test_reworded_copies_are_found_in_the_latent_space(spark):
+    draw = random.Random(13)
+    words = ["".join(draw.choices("abcdefghijklmnop", k=5)) for _ in range(2000)]
+    items = [draw.sample(words, 30) for _ in range(20)] + [["six", "words", "in", "this", "short", "one"]]
+    reworded = [[x if i % 5 < 4 else "other" for i, x in enumerate(item)] for item in items[:20]]
+    texts = [draw.sample(words, 60) + x + draw.sample(words, 60) for x in [*reworded, items[20], items[20][:5]]]
+    documents = spark.createDataFrame([(i, "_".join(x).upper()) for i, x in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(documents, benchmark).collect()}
+    assert found == {(i, i) for i in range(21)}
+    found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(documents, benchmark, cosine=2).collect()}
+    assert found == {(20, 20)}
+
+
 def test_copies_of_an_item_made_of_common_words(spark):
     draw = random.Random(11)
     words = ["".join(draw.choices("abcdefghijklmnop", k=5)) for _ in range(600)]
@@ -151,6 +177,31 @@ def test_damage_is_located(spark):
     assert {(r.volume, r.key, r.status) for r in found} == {(0, 7, "missing"), (None, 450, "changed")}
 
 
+def test_a_lost_record_is_one_finding(spark):
+    pages = spark.range(600).select((F.col("id") / 300).cast("int").alias("volume"), F.col("id").alias("key"), F.encode(F.repeat(F.md5(F.col("id").cast("string")), 30), "UTF-8").alias("record"))
+    rewritten = fixity.index_records(pages.where("key != 40"))
+    found = fixity.damaged_records(fixity.index_records(pages), rewritten).collect()
+    assert [(r.volume, r.key, r.status) for r in found] == [(0, 40, "missing")]
+    found = fixity.damaged_records(rewritten, fixity.index_records(pages)).collect()
+    assert [(r.volume, r.key, r.status) for r in found] == [(0, 40, "extra")]
+    assert fixity.damaged_records(rewritten.limit(0), rewritten.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!", "<a '", '<a "x', "<p><b <", "</"])
+def test_broken_markup_takes_linear_time(part):
+    begin = time.process_time()
+    html_text.visible_text(part * (1_000_000 // len(part)))
+    html_text.visible_text(part * 200_000 + '">')
+    assert time.process_time() - begin < 5
+
+
+def test_pages_with_a_column_of_the_new_name(spark, scratch):
+    pages = spark.createDataFrame([("<p>one", "old", 1), (None, "old", 2), ("", None, 3)], "html string, visible_text string, page_id int")
+    html_text.extract_text(pages).write.parquet(f"{scratch}/texts")
+    assert {(r.page_id, r.visible_text) for r in spark.read.parquet(f"{scratch}/texts").collect()} == {(1, "one"), (2, None), (3, "")}
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
@@ -159,6 +210,7 @@ def test_damage_is_located(spark):
         ("<table><tr><th>Name<th>N<tr><td>long name<td>1</table>", "Name       N\nlong name  1"),
         ("<script>var t='</p>'</script>a<span hidden>b</span><i style='display: none'>c</i> &amp; d<!-- e -->", "a & d"),
         ("</p></div>x<", "x<"),
+        ("a < 5 <b title='never closed>bold</b> <i>end", "a < 5 bold end"),
         ("<b>" * 5000 + "deep", "deep"),
         ("", ""),
         ("<html><head><meta charset=utf-8><title>t</title>\n<style>p {}</style><h1>One</h1><p>two", "One\n\ntwo"),
