@@ -82,6 +82,11 @@ def default_output_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{work_root(spark)}/outputs/{tag}/{job}"
 
 
+def store(spark: SparkSession, data_dir: str, rows: DataFrame, name: str) -> DataFrame:
+    """Keep ``rows`` as catalog table ``name`` of this data folder, replacing the one before."""
+    return sinks.store_table(spark, rows, name, f"{default_output_dir(spark, data_dir, 'tables')}/{name}")
+
+
 def preview(final: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``n`` rows by station_id then date, nulls first (a repeatable preview)."""
     return final.orderBy(F.col("station_id").asc_nulls_first(), F.col("date").asc_nulls_first()).limit(n)
@@ -240,15 +245,13 @@ def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store per-station daily weather as table weather_by_station (replacing it)."""
     rows = A.weather_by_station(tables.typed_weather(spark, data_dir))
-    path = f"{default_output_dir(spark, data_dir, 'tables')}/weather_by_station"
-    return sinks.store_table(spark, rows, "weather_by_station", path)
+    return store(spark, data_dir, rows, "weather_by_station")
 
 
 def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the stations table derived from weather (replacing it)."""
     rows = A.station_dimension(tables.typed_weather(spark, data_dir))
-    path = f"{default_output_dir(spark, data_dir, 'tables')}/stations"
-    return sinks.store_table(spark, rows, "stations", path)
+    return store(spark, data_dir, rows, "stations")
 
 
 def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,28 +1,18 @@
 """Incremental refresh of the main job as readings and weather land.
 
-Each run:
-
-1. lists the input files and takes those no committed run has processed;
-2. aggregates only the new reading files to station-days (row count and
-   first reading) and merges them into the station-day state of the last
-   committed run -- the readings, the largest input, are read once ever;
-3. recomputes the medians, the enrichment and the KPIs over the merged state
-   and all weather (weather rows are weighted by the current reading counts,
-   so the medians always cover all input, not only new rows);
-4. writes the state and every output into a new run folder and, last,
-   appends one commit row naming the run and the files it covered.
-
-Readers and the next run use only committed runs, so a run stopped midway
-leaves nothing visible and its restart redoes the same work; outputs switch
-atomically from one run to the next.
+A file stream tracks which reading files are new.  Each of its batches appends the row
+count and first reading of every station-day it holds, so readings, the largest input,
+are read once ever.  A refresh then recomputes medians, enrichment and KPIs over all
+station-days and all weather: medians cover all input, not only new rows.
+
+Outputs of a refresh go to folders of their own.  The final dataset is written last, as
+one partition that appears at once, and readers take the newest one.  A refresh stopped
+midway leaves nothing visible, and the next one redoes its outputs.
 """
 
 from __future__ import annotations
 
-import hashlib
-import logging
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,128 +20,45 @@ from pyspark.sql import types as T
 
 from airshed.operators import enrich as E
 from airshed.operators import kpis as K
-from airshed.plans.batch import KPI_KEYS
-from airshed.session import checkpoint, work_root
-from airshed.sources import sinks, tables
-from airshed.sources.schemas import DECLARED, check_schema
-from airshed.streaming.tables import path_exists
-
-log = logging.getLogger("airshed")
-
-_RUNS = T.StructType(
-    [
-        T.StructField("run_id", T.StringType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("files", T.ArrayType(T.StringType())),
-    ]
-)
-
-
-class IncrementalJob:
-    """The main job kept current over growing ``air_quality`` and ``weather`` inputs."""
-
-    def __init__(self, spark: SparkSession, readings_path: str, weather_path: str, shares_path: str, state_dir: str):
-        self.spark = spark
-        self.paths = {"air_quality": readings_path, "weather": weather_path, "renewables": shares_path}
-        self.state_dir = state_dir.rstrip("/")
-        self.log_path = f"{self.state_dir}/_runs"
-
-    # Commit log -------------------------------------------------------------
-
-    def _runs(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.log_path):
-            return None
-        return self.spark.read.schema(_RUNS).parquet(self.log_path)
-
-    def last_run(self) -> tuple[str, set[str]] | None:
-        """Newest committed run and every file committed runs have processed."""
-        runs = self._runs()
-        if runs is None:
-            return None
-        latest = runs.orderBy(F.col("seq").desc()).select("run_id", "seq").first()
-        files = {r[0] for r in runs.select(F.explode("files")).distinct().collect()}
-        return latest["run_id"], files
-
-    def run_dir(self, run_id: str) -> str:
-        return f"{self.state_dir}/runs/{run_id}"
-
-    def current_final(self) -> DataFrame | None:
-        last = self.last_run()
-        return self.spark.read.parquet(f"{self.run_dir(last[0])}/final") if last else None
-
-    # One run ----------------------------------------------------------------
-
-    def _read(self, name: str, files: list[str] | None = None) -> DataFrame:
-        declared = DECLARED[name]
-        check_schema(name, self.spark.read.parquet(self.paths[name]).schema, declared)
-        if files is None:
-            return self.spark.read.schema(declared).parquet(self.paths[name])
-        return self.spark.read.schema(declared).parquet(*files)
-
-    def run_once(self) -> str | None:
-        """Process newly landed files; returns the committed run id (None if nothing new)."""
-        last = self.last_run()
-        done = last[1] if last else set()
-        listed = {name: set(self.spark.read.parquet(self.paths[name]).inputFiles()) for name in ("air_quality", "weather")}
-        new_readings = sorted(listed["air_quality"] - done)
-        new_weather = sorted(listed["weather"] - done)
-        if last and not new_readings and not new_weather:
-            return None
-
-        run_id = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        out = self.run_dir(run_id)
-
-        days = self._merged_days(last[0] if last else None, new_readings)
-        sinks.write_parquet(days, f"{out}/reading_days")
-        days = self.spark.read.parquet(f"{out}/reading_days")
-
-        weather = tables.type_weather(self._read("weather"))
-        shares = tables.type_renewables(self._read("renewables"))
-        enriched = checkpoint(E.enrich_days(days.drop("reading_id"), weather, shares))
-        kpis = K.compute_kpis(enriched)
-        final = K.attach_daily(enriched, kpis["daily_city"])
-        sinks.write_parquet(final, f"{out}/final")
-        for name, keys in KPI_KEYS.items():
-            sinks.write_csv(kpis[name], f"{out}/kpis/{name}", keys)
-
-        files = sorted(done | listed["air_quality"] | listed["weather"])
-        commit = self.spark.createDataFrame([(run_id, time.time_ns(), files)], _RUNS)
-        commit.coalesce(1).write.mode("append").parquet(self.log_path)
-        log.info({"event": "incremental_run_committed", "run_id": run_id, "new_reading_files": len(new_readings),
-                  "new_weather_files": len(new_weather)})
-        return run_id
-
-    def _merged_days(self, last_run: str | None, new_files: list[str]) -> DataFrame:
-        """Station-day counts and first readings over all committed and new reading files."""
-        measures = ["reading_id", *E.READING_MEASURES]
-        parts = []
-        if last_run:
-            parts.append(self.spark.read.parquet(f"{self.run_dir(last_run)}/reading_days"))
-        if new_files:
-            typed = tables.type_readings(self._read("air_quality", new_files))
-            parts.append(
-                typed.groupBy(*E.KEYS)
-                .agg(F.count(F.lit(1)).alias("n_r"), F.min_by(F.struct(*measures), "reading_id").alias("_f"))
-                .select(*E.KEYS, "n_r", *[F.col("_f")[c].alias(c) for c in measures])
-            )
-        both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return (
-            both.groupBy(*E.KEYS)
-            .agg(F.sum("n_r").alias("n_r"), F.min_by(F.struct(*measures), "reading_id").alias("_f"))
-            .select(*E.KEYS, F.col("n_r").cast("long").alias("n_r"), *[F.col("_f")[c].alias(c) for c in measures])
-        )
+from airshed.plans.batch import write_kpis
+from airshed.session import checkpoint
+from airshed.sources import tables
+from airshed.streaming.jobs import TYPED_READINGS_SCHEMA, job_dir, read_stream, run
+from airshed.streaming.tables import BATCH_COLUMN, append_batch, read_batches
+
+MEASURES = ["reading_id", *E.READING_MEASURES]
+DAYS_SCHEMA = T.StructType([*(TYPED_READINGS_SCHEMA[c] for c in [*E.KEYS, *MEASURES]), T.StructField("n_r", T.LongType())])
+
+
+def _station_days(rows: DataFrame) -> DataFrame:
+    """Per station-day, the rows counted in ``n_r`` and the first reading."""
+    first = F.min_by(F.struct(*MEASURES), "reading_id").alias("first")
+    return rows.groupBy(*E.KEYS).agg(F.sum("n_r").alias("n_r"), first).select(*E.KEYS, "first.*", "n_r")
+
+
+def refresh(spark: SparkSession, readings_path: str, weather: DataFrame, shares: DataFrame, out: str, max_files: int | None = None) -> DataFrame:
+    """Take in new files at ``readings_path`` and bring all outputs in ``out`` up to date; returns the final dataset."""
+    typed = tables.type_readings(read_stream(spark, readings_path, "air_quality", max_files)).withColumn("n_r", F.lit(1))
+    write = lambda batch, batch_id: append_batch(_station_days(batch), f"{out}/reading_days", batch_id)
+    run(typed.writeStream.foreachBatch(write), f"{out}/_checkpoint")
+
+    days = checkpoint(_station_days(read_batches(spark, f"{out}/reading_days", DAYS_SCHEMA)))
+    enriched = checkpoint(E.enrich_days(days.drop("reading_id"), weather, shares))
+    number = time.time_ns()
+    kpis, _ = write_kpis(enriched, f"{out}/runs/{number}")
+    append_batch(K.attach_daily(enriched, kpis["daily_city"]), f"{out}/final", number)
+    return current_final(spark, out)
+
+
+def current_final(spark: SparkSession, out: str) -> DataFrame:
+    """The final dataset of the last finished refresh."""
+    runs = spark.read.parquet(f"{out}/final")
+    newest = runs.agg(F.max(BATCH_COLUMN)).first()[0]
+    return runs.where(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
 
 
 def incremental_final_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the incremental job over ``data_dir`` up to date; its committed final dataset."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    state = f"{work_root(spark)}/incremental/{tag}"
-    job = IncrementalJob(
-        spark,
-        tables.table_path(data_dir, "air_quality"),
-        tables.table_path(data_dir, "weather"),
-        tables.table_path(data_dir, "renewables"),
-        state,
-    )
-    job.run_once()
-    return job.current_final()
+    """Bring the incremental job over ``data_dir`` up to date; its final dataset."""
+    source = tables.table_path(data_dir, "air_quality")
+    weather, shares = tables.typed_weather(spark, data_dir), tables.renewable_shares(spark, data_dir)
+    return refresh(spark, source, weather, shares, job_dir(spark, "incremental", source))

@@ -11,6 +11,8 @@ from airshed.operators import audits as A
 from airshed.operators import calendar as C
 from airshed.operators.enrich import KEYS, UNKNOWN_CITY
 from airshed.operators.dedup import join_null_safe, keep_first
+from airshed.operators.history import placed_readings, registry_history
+from airshed.plans.batch import store
 from airshed.sources import tables
 
 DEFAULT_GRID_START = "2025-01-01"
@@ -194,3 +196,9 @@ def station_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing Celsius and Fahrenheit values in the per-station daily weather."""
     return A.weather_null_audit(weather_by_station_rows(spark, data_dir))
+
+
+def readings_with_station_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the registry's history; readings with the city and position their station had on that day."""
+    history = store(spark, data_dir, registry_history(tables.stations(spark, data_dir)), "station_history")
+    return placed_readings(tables.typed_readings(spark, data_dir), history)

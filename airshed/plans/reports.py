@@ -9,12 +9,12 @@ from airshed.functions.measures import aqi_bucket
 from airshed.operators import enrich as E
 from airshed.operators import kpis as K
 from airshed.operators.dedup import keep_first
+from airshed.plans.batch import store
 from airshed.plans.enrichment import daily_city_kpis, inputs
 from airshed.plans.selection import kpis_after_corrections
-from airshed.session import checkpoint, fresh_dir
+from airshed.session import checkpoint
 from airshed.sources import payloads as PL
 from airshed.sources import tables
-from airshed.sources.sinks import write_parquet
 
 DAY_KEYS = ["station_id", "date"]
 UNHEALTHY_AQI = 100
@@ -66,13 +66,31 @@ def payload_vs_stored_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_day_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the air-quality table, daily means per station with the AQI category, and return it."""
+    """Store the air-quality table, daily means per station with the AQI category, and return it."""
     measures = ["aqi", "co2_ppm", "pm25", "pm10", "o3"]
     once = _reading_days(spark, data_dir).groupBy("reading_id").agg(*(F.first(c).alias(c) for c in [*DAY_KEYS, *measures]))
     days = once.groupBy(DAY_KEYS).agg(F.count(F.lit(1)).alias("n_readings"), *(F.avg(c).alias(c) for c in measures))
-    path = fresh_dir(spark, "station_day_air_quality")
-    write_parquet(days.withColumn("category", aqi_bucket("aqi")), path)
-    return spark.read.parquet(path)
+    return store(spark, data_dir, days.withColumn("category", aqi_bucket("aqi")), "station_day_air_quality")
+
+
+LEVELS = {3: "station", 5: "city", 6: "month", 7: "total"}
+"""Levels by the grouping id of station, city and month: a bit for each column that does not count."""
+
+
+def air_quality_report_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line for each station, city and month and one for everything, all from a single pass over station-days."""
+    keys = ["station_id", "city", "month"]
+    days = E.enrich(*inputs(spark, data_dir), fill_gaps=False).withColumn("month", F.trunc("date", "month"))
+    measures = [
+        F.count(F.lit(1)).alias("station_days"),
+        F.count_if(F.col("aqi") > UNHEALTHY_AQI).alias("days_above_limit"),
+        F.avg("aqi").alias("mean_aqi"),
+        F.max("aqi").alias("max_aqi"),
+        F.avg("co2_ppm").alias("mean_co2_ppm"),
+    ]
+    grouped = days.groupingSets([[F.col(k)] for k in keys] + [[]], *keys).agg(F.grouping_id().alias("grouping"), *measures)
+    level = F.create_map(*(F.lit(x) for pair in LEVELS.items() for x in pair))[F.col("grouping").cast("int")]
+    return grouped.select(level.alias("level"), *keys, *(x for x in grouped.columns if x not in [*keys, "grouping"]))
 
 
 def unhealthy_air_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,10 +18,9 @@ from airshed.operators import upsert as U
 from airshed.operators.audits import current_stations, weather_by_station
 from airshed.operators.dedup import keep_first
 from airshed.operators.nearest import nearest_weather
-from airshed.session import fresh_dir
+from airshed.plans.batch import store
 from airshed.sources import tables
 from airshed.sources.payloads import dated_weather
-from airshed.sources.sinks import write_parquet
 
 log = logging.getLogger("airshed")
 
@@ -86,10 +85,8 @@ def first_reading_per_station_day(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def upsert_station_day_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the station-day table with late corrections merged, one row per key, and return it."""
-    path = fresh_dir(spark, "station_day_corrected")
-    write_parquet(merged_corrections(spark, data_dir), path)
-    return spark.read.parquet(path)
+    """Store the station-day table with late corrections merged, one row per key, and return it."""
+    return store(spark, data_dir, merged_corrections(spark, data_dir), "station_day_corrected")
 
 
 def merged_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +115,7 @@ def kpis_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_weather_from_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the station-day weather with landed API responses merged in, and return it.
+    """Store the station-day weather with landed API responses merged in, and return it.
 
     Records without a station or a date of their own are left out and counted.
     """
@@ -132,10 +129,9 @@ def upsert_weather_from_payloads(spark: SparkSession, data_dir: str) -> DataFram
         seen, F.count(F.lit(1)).alias("records"), F.count_if(~usable).alias("left_out")
     )
     records = records.where(usable).withColumns({"source": F.lit("api"), "temp_f": celsius_to_fahrenheit("temp_c")})
-    path = fresh_dir(spark, "station_day_weather")
-    write_parquet(U.merge_weather(stored, records), path)
-    log.info({"event": "weather_merged", "table": path, **seen.get})
-    return spark.read.parquet(path).drop(*order).select(*U.KEYS, *U.WEATHER_MEASURES, "source")
+    merged = store(spark, data_dir, U.merge_weather(stored, records), "station_day_weather")
+    log.info({"event": "weather_merged", **seen.get})
+    return merged.select(*U.KEYS, *U.WEATHER_MEASURES, "source")
 
 
 def weather_from_nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:

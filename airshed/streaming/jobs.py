@@ -1,10 +1,10 @@
 """Structured Streaming jobs: readings, first readings, lateness-bounded daily
-AQI, API payloads, corrections and daily city KPIs.
+AQI, API payloads, corrections, daily city KPIs and station outages.
 
 Every job reads its input with ``readStream`` (file source, declared schema,
 files picked up as they land), keeps its progress and operator state in a
-checkpoint folder under the shared work root, and writes through idempotent
-sinks (``streaming.tables``), so stopping and restarting a job neither loses
+checkpoint folder under the shared work root, and writes through an idempotent
+sink (``streaming.tables``), so stopping and restarting a job neither loses
 nor repeats rows.  ``trigger`` defaults to ``availableNow`` (process what has
 landed, then stop); pass ``{"processingTime": "1 minute"}`` to keep running.
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,17 +27,18 @@ from airshed.operators import kpis as K
 from airshed.operators import upsert as U
 from airshed.operators.dedup import join_null_safe, keep_first
 from airshed.plans.online import PROVIDER_LIMIT
-from airshed.plans.selection import READING_COLUMNS, first_readings
+from airshed.plans.selection import first_readings
 from airshed.session import configure, work_root
 from airshed.sources import payloads as PL
 from airshed.sources import tables
 from airshed.sources.schemas import DECLARED
-from airshed.streaming.tables import KeyedTable, append_batch, keep_extreme, read_batches, replace_groups
+from airshed.streaming.tables import append_batch, read_batches
 
 log = logging.getLogger("airshed")
 
 DEFAULT_TRIGGER = {"availableNow": True}
 LATE_AFTER_HOURS = 48
+OUTAGE_HOURS = 48
 
 TYPED_READINGS_SCHEMA = T.StructType(
     [
@@ -63,28 +64,16 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
-CORRECTED_SCHEMA = T.StructType(
+CORRECTIONS_SCHEMA = T.StructType(
     [
         T.StructField("station_id", T.StringType()),
         T.StructField("date", T.DateType()),
         T.StructField("aqi", T.DoubleType()),
         T.StructField("co2_ppm", T.DoubleType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("_is_correction", T.IntegerType()),
         T.StructField("corrected_at", T.TimestampType()),
         T.StructField("correction_id", T.LongType()),
     ]
 )
-DAILY_CITY_SCHEMA = T.StructType(
-    [
-        T.StructField("city", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("avg_aqi", T.DoubleType()),
-        T.StructField("avg_co2_ppm", T.DoubleType()),
-        T.StructField("co2_7d_ma", T.DoubleType()),
-        T.StructField("co2_7d_delta", T.DoubleType()),
-    ]
-)
 PAYLOAD_WEATHER_SCHEMA = T.StructType(
     [
         T.StructField("payload_id", T.LongType()),
@@ -163,34 +152,24 @@ def stream_typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 # First reading per station-day ---------------------------------------------
 
 
-def first_readings_stream(spark: SparkSession, source: str, out: str, trigger=None, max_files: int | None = None) -> KeyedTable:
-    """Maintain the first-arrived reading per station-day in a keyed table at ``out/table``.
+def first_readings_stream(spark: SparkSession, source: str, out: str, trigger=None, max_files: int | None = None) -> DataFrame:
+    """The first-arrived reading per station-day, over all batches so far.
 
-    A streaming ``min_by`` aggregate keeps the current first reading of every
-    key in the state store; each batch emits the keys it changed (update
-    mode), which are upserted keeping the smaller reading_id.
+    Each batch appends the first reading of every station-day it holds to
+    ``out/firsts``; the smallest reading_id among them counts.  Batches may come in
+    any order, and late readings need no state.
     """
     configure(spark)
     typed = tables.type_readings(read_stream(spark, source, "air_quality", max_files))
-    cols = [c for c in READING_COLUMNS if c not in ("station_id", "date")]
-    firsts = typed.groupBy("station_id", "date").agg(
-        F.min_by(F.struct(*cols), F.col("reading_id")).alias("_r")
-    ).select("station_id", "date", *[F.col("_r")[c].alias(c) for c in cols])
-    schema = T.StructType([TYPED_READINGS_SCHEMA[c] for c in ["station_id", "date", *cols]])
-    table = KeyedTable(spark, f"{out}/table", ["station_id", "date"], schema)
-    merge = keep_extreme(["station_id", "date"], ["reading_id"])
-    run(
-        firsts.writeStream.outputMode("update").foreachBatch(lambda b, _: table.upsert(b, merge)),
-        f"{out}/_checkpoint",
-        trigger,
-    )
-    return table
+    write = lambda batch, batch_id: append_batch(first_readings(batch), f"{out}/firsts", batch_id)
+    run(typed.writeStream.foreachBatch(write), f"{out}/_checkpoint", trigger)
+    return first_readings(read_batches(spark, f"{out}/firsts", TYPED_READINGS_SCHEMA))
 
 
 def stream_first_reading_per_station_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """First reading per station-day maintained while readings stream in."""
     source = tables.table_path(data_dir, "air_quality")
-    return first_readings_stream(spark, source, job_dir(spark, "first_readings", source)).read()
+    return first_readings_stream(spark, source, job_dir(spark, "first_readings", source))
 
 
 # Daily AQI with a lateness bound --------------------------------------------
@@ -293,101 +272,94 @@ def stream_weather_payload_ingest(spark: SparkSession, data_dir: str) -> DataFra
 
 def corrections_stream(
     spark: SparkSession, target: DataFrame, source: str, out: str, trigger=None, max_files: int | None = None
-) -> KeyedTable:
-    """Merge streamed corrections batch by batch into the station-day table at ``out/table``.
-
-    The table starts as ``target`` (station_id, date, aqi, co2_ppm; source
-    'reading').  Per key the row kept is the newest correction by
-    (corrected_at, correction_id), and any correction beats the reading, so
-    batches can arrive in any order or be replayed without changing the end
-    state.
+) -> DataFrame:
+    """``target`` (station_id, date, aqi, co2_ppm) with the corrections streamed so far.
+
+    Each batch appends its newest correction of every station-day to
+    ``out/corrections``; the newest of all by (corrected_at, correction_id) counts, so
+    batches can arrive in any order or be replayed.
     """
     configure(spark)
-    table = KeyedTable(spark, f"{out}/table", ["station_id", "date"], CORRECTED_SCHEMA)
-    merge = keep_extreme(["station_id", "date"], ["_is_correction", "corrected_at", "correction_id"], descending=True)
-    if not table.current_paths():
-        seed = target.select(
-            "station_id",
-            "date",
-            "aqi",
-            "co2_ppm",
-            F.lit(U.SOURCE_READING).alias("source"),
-            F.lit(0).alias("_is_correction"),
-            F.lit(None).cast("timestamp").alias("corrected_at"),
-            F.lit(None).cast("long").alias("correction_id"),
-        )
-        table.upsert(seed, merge)
-    stream = tables.type_corrections(read_stream(spark, source, "aq_corrections", max_files)).select(
-        "station_id",
-        "date",
-        "aqi",
-        "co2_ppm",
-        F.lit(U.SOURCE_CORRECTION).alias("source"),
-        F.lit(1).alias("_is_correction"),
-        "corrected_at",
-        "correction_id",
-    )
-    run(stream.writeStream.foreachBatch(lambda b, _: table.upsert(b, merge)), f"{out}/_checkpoint", trigger)
-    return table
+    typed = tables.type_corrections(read_stream(spark, source, "aq_corrections", max_files))
+    write = lambda batch, batch_id: append_batch(U.latest_corrections(batch), f"{out}/corrections", batch_id)
+    run(typed.writeStream.foreachBatch(write), f"{out}/_checkpoint", trigger)
+    return U.upsert(target, read_batches(spark, f"{out}/corrections", CORRECTIONS_SCHEMA))
 
 
 def stream_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections applied to the station-day air-quality table as they stream in."""
     source = tables.table_path(data_dir, "aq_corrections")
     target = first_readings(tables.typed_readings(spark, data_dir))
-    table = corrections_stream(spark, target, source, job_dir(spark, "corrections", source))
-    return table.read().select(*U.MERGED_COLUMNS)
+    return corrections_stream(spark, target, source, job_dir(spark, "corrections", source))
 
 
 # Daily city KPIs --------------------------------------------------------------
 
 
 def daily_city_stream(
-    spark: SparkSession,
-    source: str,
-    weather: DataFrame,
-    shares: DataFrame,
-    out: str,
-    trigger=None,
-    max_files: int | None = None,
-) -> KeyedTable:
-    """Keep the daily city KPI table current while readings stream in.
-
-    Daily means use each station-day's first reading and its city from the
-    first weather row of that key (weather as it stands); the imputation
-    medians do not enter them.  Each batch upserts the first readings, then
-    recomputes the city-days of the cities it touched, with their rolling
-    values, and replaces those cities' rows.
+    spark: SparkSession, source: str, weather: DataFrame, out: str, trigger=None, max_files: int | None = None
+) -> DataFrame:
+    """The daily city KPIs over all readings streamed so far.
+
+    Daily means use each station-day's first reading and its city from the first
+    weather row of that key (weather as it stands); the imputation medians do not
+    enter them.  The stream keeps the first readings, a small share of all rows, and
+    the KPIs follow from them, so late readings revise days and rolling values.
     """
-    configure(spark)
-    cols = [c for c in READING_COLUMNS if c not in ("station_id", "date")]
-    schema = T.StructType([TYPED_READINGS_SCHEMA[c] for c in ["station_id", "date", *cols]])
-    firsts = KeyedTable(spark, f"{out}/first_readings", E.KEYS, schema)
-    keep_first_id = keep_extreme(E.KEYS, ["reading_id"])
+    firsts = first_readings_stream(spark, source, out, trigger, max_files)
     city_of = keep_first(weather, E.KEYS, ["weather_id"], ["city"])
-    daily_table = KeyedTable(spark, f"{out}/daily", ["city"], DAILY_CITY_SCHEMA)
-    typed = tables.type_readings(read_stream(spark, source, "air_quality", max_files))
+    return K.daily_city(join_null_safe(firsts, city_of, E.KEYS, "left").withColumn("city", F.coalesce("city", F.lit(E.UNKNOWN_CITY))))
 
-    def with_city(df: DataFrame) -> DataFrame:
-        return join_null_safe(df, city_of, E.KEYS, "left").withColumn(
-            "city", F.coalesce("city", F.lit(E.UNKNOWN_CITY))
-        )
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        changes = first_readings(batch).persist()
-        firsts.upsert(changes, keep_first_id)
-        cities = with_city(changes.select(*E.KEYS)).select("city").distinct()
-        rows = with_city(firsts.read()).join(F.broadcast(cities), "city", "left_semi")
-        daily_table.upsert(K.daily_city(rows), replace_groups(["city"]))
-        changes.unpersist()
+def stream_daily_city_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily city KPIs kept current as readings stream in."""
+    source = tables.table_path(data_dir, "air_quality")
+    return daily_city_stream(spark, source, tables.typed_weather(spark, data_dir), job_dir(spark, "daily_city", source))
 
-    run(typed.writeStream.foreachBatch(update), f"{out}/_checkpoint", trigger)
-    return daily_table
 
+# Station outages --------------------------------------------------------------
 
-def stream_daily_city_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily city KPIs kept current as readings stream in."""
+ARRIVALS_SCHEMA = T.StructType(
+    [
+        T.StructField("station_id", T.StringType()),
+        T.StructField("day", T.LongType()),
+        T.StructField("first", T.TimestampType()),
+        T.StructField("last", T.TimestampType()),
+    ]
+)
+
+
+def outages_stream(
+    spark: SparkSession, source: str, out: str, trigger=None, max_files: int | None = None, silent_hours: int = OUTAGE_HOURS
+) -> DataFrame:
+    """Spans in which a station was silent for more than ``silent_hours`` (24 or more), open ones included.
+
+    Within a day of arrival no such span can begin and end, so each batch appends only
+    the first and last arrival of every station and day to ``out/arrivals``.  Station
+    ids count without case and surrounding white space.
+    """
+    configure(spark)
+    raw = read_stream(spark, source, "air_quality", max_files)
+    named = F.translate(F.regexp_replace("station_id", r"^\s+|\s+$", ""), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    day = F.floor(F.unix_seconds("received_at") / 86_400)
+    edges = lambda rows, first, last: rows.groupBy("station_id", "day").agg(F.min(first).alias("first"), F.max(last).alias("last"))
+    arrivals = raw.select(F.nullif(named, F.lit("")).alias("station_id"), day.alias("day"), "received_at")
+    write = lambda batch, batch_id: append_batch(edges(batch, "received_at", "received_at"), f"{out}/arrivals", batch_id)
+    run(arrivals.writeStream.foreachBatch(write), f"{out}/_checkpoint", trigger)
+    return outages(edges(read_batches(spark, f"{out}/arrivals", ARRIVALS_SCHEMA), "first", "last"), silent_hours)
+
+
+def outages(days: DataFrame, silent_hours: int) -> DataFrame:
+    """Outages from the first and last arrival of each station and day; rows without a station only tell the time."""
+    now = days.agg(F.max("last").alias("now"))
+    after = F.lead("first").over(Window.partitionBy("station_id").orderBy("day"))
+    spans = days.where("station_id is not null").withColumn("resumed_at", after).join(F.broadcast(now))
+    alert = F.timestamp_micros(F.unix_micros("last") + silent_hours * 3_600_000_000)
+    silent = spans.withColumn("alert_at", alert).where(F.coalesce("resumed_at", "now") > F.col("alert_at"))
+    return silent.select("station_id", F.col("last").alias("silent_since"), "alert_at", "resumed_at")
+
+
+def stream_station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages of more than 48 hours, raised and closed as readings stream in."""
     source = tables.table_path(data_dir, "air_quality")
-    weather = tables.typed_weather(spark, data_dir)
-    shares = tables.renewable_shares(spark, data_dir)
-    return daily_city_stream(spark, source, weather, shares, job_dir(spark, "daily_city", source)).read()
+    return outages_stream(spark, source, job_dir(spark, "outages", source))

@@ -1,36 +1,19 @@
-"""Sinks for streaming jobs on plain Parquet.
+"""The sink of streaming jobs on plain Parquet.
 
-* ``append_batch`` writes one micro-batch into its own partition, replacing
-  that partition only.  A batch replayed after a failure carries the same
-  batch id and rewrites the same partition, so it is never counted twice.
-* ``KeyedTable`` is a table kept keyed by columns and upserted batch by
-  batch.  Rows are spread over a fixed number of hash buckets of the key; an
-  upsert rewrites only the buckets its changes touch, into a new folder, and
-  then appends the new bucket folders to a small commit log.  Readers see the
-  newest committed folder of each bucket, so an interrupted upsert is
-  invisible and a replayed one is harmless when the merge is idempotent.
+``append_batch`` writes one micro-batch into its own partition, replacing that
+partition only.  A batch replayed after a failure carries the same batch id and
+rewrites the same partition, so it is never counted twice.  Where a job keeps one row
+for each key, it appends what each batch says of its keys, and readers reduce that to
+the row that counts.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "_batch"
-BUCKET_COLUMN = "_bucket"
-
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
-        T.StructField("path", T.StringType()),
-    ]
-)
 
 
 def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -55,85 +38,3 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
-
-
-class KeyedTable:
-    """A Parquet table upserted by key, one hash bucket at a time.
-
-    ``merge(old, changes)`` receives the current rows of the touched buckets
-    and the batch's changes (same columns) and returns the new rows of those
-    buckets.  Merges that keep, per key, an extreme by a total order (first
-    reading, newest correction) are idempotent and order-independent.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType, buckets: int = 16):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = list(keys)
-        self.schema = schema
-        self.buckets = buckets
-        self.log_path = f"{self.root}/_log"
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-
-    def current_paths(self) -> dict[int, str]:
-        """Newest committed folder per bucket (at most ``buckets`` entries)."""
-        if not path_exists(self.spark, self.log_path):
-            return {}
-        log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        rows = log.groupBy("bucket").agg(F.max_by("path", "seq").alias("path")).collect()
-        return {r["bucket"]: r["path"] for r in rows if r["path"]}
-
-    def _read_paths(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def read(self) -> DataFrame:
-        return self._read_paths(sorted(self.current_paths().values()))
-
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        changes = changes.select(*self.schema.fieldNames()).withColumn(BUCKET_COLUMN, self._bucket()).persist()
-        try:
-            touched = sorted(r[0] for r in changes.select(BUCKET_COLUMN).distinct().collect())
-            if not touched:
-                return
-            paths = self.current_paths()
-            old = self._read_paths([paths[b] for b in touched if b in paths]).withColumn(BUCKET_COLUMN, self._bucket())
-            merged = merge(old, changes).select(*self.schema.fieldNames(), BUCKET_COLUMN)
-            out = f"{self.root}/data/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-            merged.write.partitionBy(BUCKET_COLUMN).parquet(out)
-            written = {
-                r[0] for r in self.spark.read.parquet(out).select(BUCKET_COLUMN).distinct().collect()
-            }
-            seq = time.time_ns()
-            rows = [(seq, b, f"{out}/{BUCKET_COLUMN}={b}" if b in written else None) for b in touched]
-            self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        finally:
-            changes.unpersist()
-
-
-def keep_extreme(keys: Sequence[str], order: Sequence[str], descending: bool = False):
-    """A merge that keeps, per key, the row first (or last) by ``order``."""
-
-    def merge(old: DataFrame, changes: DataFrame) -> DataFrame:
-        both = old.unionByName(changes)
-        cols = [c for c in both.columns if c not in keys]
-        ord_expr = F.struct(*order) if len(order) > 1 else F.col(order[0])
-        pick = F.max_by if descending else F.min_by
-        return both.groupBy(*keys).agg(pick(F.struct(*cols), ord_expr).alias("_r")).select(
-            *keys, *[F.col("_r")[c].alias(c) for c in cols]
-        )
-
-    return merge
-
-
-def replace_groups(group_keys: Sequence[str]):
-    """A merge that replaces every stored row of the groups present in the changes."""
-
-    def merge(old: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = old.join(changes.select(*group_keys).distinct(), list(group_keys), "left_anti")
-        return kept.unionByName(changes)
-
-    return merge

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from airshed.operators import enrich as E
 from airshed.operators import kpis as K
 from airshed.operators import upsert as U
+from airshed.plans.incremental import current_final, refresh
 from airshed.plans.selection import first_readings
+from airshed.sources.schemas import AIR_QUALITY
 from airshed.sources.tables import type_readings
 from airshed.streaming import jobs as J
 from tests.fixtures import T0, duplicates_case, raw_readings
@@ -47,7 +49,7 @@ def test_first_readings_stream_with_restart(spark, scratch):
     _land(spark, src, ROWS[5:], 2)
     table = J.first_readings_stream(spark, src, f"{scratch}/job", max_files=1)
     expected = first_readings(type_readings(raw_readings(spark, ROWS)))
-    assert _same(table.read(), expected)
+    assert _same(table, expected)
 
 
 def test_typed_readings_stream_drops_replays(spark, scratch):
@@ -65,10 +67,10 @@ def test_daily_city_stream_matches_batch(spark, scratch):
     _, weather, shares = duplicates_case(spark)
     src = f"{scratch}/aq"
     _land(spark, src, ROWS, 4)
-    table = J.daily_city_stream(spark, src, weather, shares, f"{scratch}/job", max_files=1)
+    table = J.daily_city_stream(spark, src, weather, f"{scratch}/job", max_files=1)
     readings = type_readings(raw_readings(spark, ROWS))
     expected = K.daily_city(E.enrich(readings, weather, shares))
-    assert _same(table.read(), expected)
+    assert _same(table, expected)
 
 
 def test_lateness_bound(spark, scratch):
@@ -102,7 +104,44 @@ def test_corrections_stream_matches_batch(spark, scratch):
     ]
     for row in rows:
         spark.createDataFrame([row], schema).write.mode("append").parquet(f"{scratch}/corr")
+    target = target.select("station_id", "date", "aqi", "co2_ppm")
     table = J.corrections_stream(spark, target, f"{scratch}/corr", f"{scratch}/job", max_files=1)
     expected = U.upsert(target.select("station_id", "date", "aqi", "co2_ppm"), spark.createDataFrame(rows, schema))
-    assert _same(table.read().select(*U.MERGED_COLUMNS), expected)
-    assert table.read().where(F.col("source") == "correction").count() == 2
+    assert _same(table.select(*U.MERGED_COLUMNS), expected)
+    assert table.where(F.col("source") == "correction").count() == 2
+
+
+def test_a_replayed_batch_changes_nothing(spark, scratch):
+    first = first_readings(type_readings(raw_readings(spark, ROWS[:4])))
+    for batch_id in (0, 1, 1):
+        J.append_batch(first, f"{scratch}/rows", batch_id)
+    assert J.read_batches(spark, f"{scratch}/rows", J.TYPED_READINGS_SCHEMA).count() == 2 * first.count()
+
+
+def test_incremental_refresh_equals_a_full_run(spark, scratch):
+    _, weather, shares = duplicates_case(spark)
+    src, out = f"{scratch}/aq", f"{scratch}/job"
+    full = lambda rows, weather: (lambda x: K.attach_daily(x, K.daily_city(x)))(E.enrich(type_readings(raw_readings(spark, rows)), weather, shares))
+    _land(spark, src, ROWS[:5], 3)
+    assert _same(refresh(spark, src, weather.limit(3), shares, out, max_files=1), full(ROWS[:5], weather.limit(3)))
+    _land(spark, src, ROWS[5:], 2)
+    for _ in range(2):  # the second refresh finds nothing new
+        assert _same(refresh(spark, src, weather, shares, out, max_files=1), full(ROWS, weather))
+    assert _same(current_final(spark, out), full(ROWS, weather))
+
+
+def test_outages(spark, scratch):
+    hour = lambda h: dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=h)
+    arrivals = [("ST1", 0), (" st1 ", 30), ("ST1", 78), ("ST1", 127), ("St1", 300), ("B", 5), ("B", 310), (None, 359), ("  ", 1), ("C", 311), ("ST1", 127)]
+    rows = [(i, station, None, None, None, None, None, None, hour(h)) for i, (station, h) in enumerate(arrivals)]
+    expected = {("ST1", 78, 127), ("ST1", 127, 300), ("ST1", 300, None), ("B", 5, 310), ("B", 310, None)}
+    for i, row in enumerate(reversed(rows)):  # old readings land after newer ones
+        spark.createDataFrame([row], AIR_QUALITY).write.mode("append").parquet(f"{scratch}/aq")
+        if i in (4, 10):
+            found = J.outages_stream(spark, f"{scratch}/aq", f"{scratch}/job", max_files=2)
+    utc = spark.conf.get("spark.sql.session.timeZone")
+    assert utc == "UTC"
+    hours = [F.round((F.unix_seconds(c) - int(hour(0).timestamp())) / 3600).cast("int") for c in ("silent_since", "resumed_at", "alert_at")]
+    found = found.select("station_id", *hours).collect()
+    assert {tuple(r)[:3] for r in found} == expected
+    assert all(r[3] == r[1] + 48 for r in found)
