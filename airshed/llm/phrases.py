@@ -144,17 +144,17 @@ def _slot(phrase, length: int):
 
 
 def _bitmap(frequent: DataFrame, length: int) -> np.ndarray:
-    """Which slots hold a frequent phrase; made in pages by the tasks."""
+    """Which slots hold a frequent phrase, a bit each; made in pages by the tasks."""
 
     def page(table: pa.Table) -> pa.Table:
         bits = np.zeros(1 << PAGE_BITS, dtype=bool)
         bits[table.column("slot").to_numpy() & ((1 << PAGE_BITS) - 1)] = True
-        return pa.table({"page": table.column("page")[:1], "bits": [np.packbits(bits).tobytes()]})
+        return pa.table({"page": table.column("page")[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
     slots = frequent.select(_slot(F.col("phrase"), length).alias("slot")).distinct().withColumn("page", F.shiftright("slot", PAGE_BITS).cast("int"))
-    out = np.zeros((1 << SLOT_BITS - PAGE_BITS, 1 << PAGE_BITS), dtype=bool)
+    out = np.zeros((1 << SLOT_BITS - PAGE_BITS, 1 << PAGE_BITS - 3), dtype=np.uint8)
     for row in slots.groupBy("page").applyInArrow(page, "page int, bits binary").collect():
-        out[row.page] = np.unpackbits(np.frombuffer(row.bits, np.uint8))
+        out[row.page] = np.frombuffer(row.bits, np.uint8)
     return out.ravel()
 
 
@@ -180,7 +180,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 def _longer(texts: DataFrame, frequent: DataFrame, length: int, least: int, trie_phrases: int) -> DataFrame:
     """Frequent phrases of ``length`` words, from those with one word less: phrase (word hashes) and count."""
     context = texts.sparkSession.sparkContext
-    listed = context.broadcast(_bitmap(frequent, length - 1))
+    listed, columns = context.broadcast(_bitmap(frequent, length - 1)), [f"w{i}" for i in range(length)]
 
     def pass_over(trie) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,15 +190,15 @@ def _longer(texts: DataFrame, frequent: DataFrame, length: int, least: int, trie
                     state = trie.value.accepted(words.hash, words.piece, length - 1)[: max(0, len(words.hash) - length + 1)]
                     at = np.flatnonzero(state)
                     at = at[words.piece[at + length - 1] == words.piece[at]]
-                    at = at[listed.value[_slots([words.hash[at + i] for i in range(1, length)])]]
+                    slots = _slots([words.hash[at + i] for i in range(1, length)])
+                    at = at[(listed.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)]
                     last = words.hash[at + length - 1]
                     _, first, place = np.unique(mix(state[at].astype(np.uint64)) ^ last, return_index=True, return_inverse=True)
                     count = np.bincount(place, minlength=len(first))
-                    phrase = np.stack([words.hash[at[first] + i] for i in range(length)], axis=1).view(np.int64)
-                    ends = np.arange(len(first) + 1, dtype=np.int32) * length
-                    yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(phrase.ravel())), pa.array(count, pa.int64())], ["phrase", "count"])
+                    spelt = [pa.array(words.hash[at[first] + i].view(np.int64)) for i in range(length)]
+                    yield pa.RecordBatch.from_arrays([*spelt, pa.array(count, pa.int64())], [*columns, "count"])
 
-        return texts.mapInArrow(run, "phrase array<long>, count long")
+        return texts.mapInArrow(run, ", ".join(f"{x} long" for x in [*columns, "count"]))
 
     passes = frequent.count() // trie_phrases + 1
     found = []
@@ -209,7 +209,8 @@ def _longer(texts: DataFrame, frequent: DataFrame, length: int, least: int, trie
             found.append(pass_over(context.broadcast(trie)))
     if not found:
         return frequent.limit(0)
-    return reduce(DataFrame.unionAll, found).groupBy("phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    counted = reduce(DataFrame.unionAll, found).groupBy(*columns).agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    return counted.select(F.array(*columns).alias("phrase"), "count")
 
 
 def collocations(documents: DataFrame, text: str = "text", lang: str = "lang", longest: int = 4, least: int = 30, absorbed: int = 80, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
