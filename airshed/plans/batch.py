@@ -83,8 +83,16 @@ def default_output_dir(spark: SparkSession, data_dir: str, job: str) -> str:
 
 
 def store(spark: SparkSession, data_dir: str, rows: DataFrame, name: str) -> DataFrame:
-    """Keep ``rows`` as catalog table ``name`` of this data folder, replacing the one before."""
-    return sinks.store_table(spark, rows, name, f"{default_output_dir(spark, data_dir, 'tables')}/{name}")
+    """Keep ``rows`` as catalog table ``name`` of this data folder, replacing the one before.
+
+    Two folders take turns, so that what was read from the version before stays good
+    until the next one.
+    """
+    root = f"{default_output_dir(spark, data_dir, 'tables')}/{name}"
+    current = spark.table(name).inputFiles() if spark.catalog.tableExists(name) else []
+    tag = "/".join(root.split("/")[-3:])
+    version = "b" if any(f"{tag}/a/" in file for file in current) else "a"
+    return sinks.store_table(spark, rows, name, f"{root}/{version}")
 
 
 def preview(final: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:

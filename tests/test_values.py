@@ -107,8 +107,7 @@ def test_places_by_day(spark, small_dir, sql):
 def test_stored_tables_are_replaced(spark, small_dir):
     jobs = {"station_day_corrected": selection.upsert_station_day_corrections, "station_day_air_quality": reports.station_day_air_quality, "station_day_weather": selection.upsert_weather_from_payloads}
     for name, job in jobs.items():
-        first = job(spark, small_dir)
-        files, rows = first.inputFiles()[0].rsplit("/", 1)[0], first.count()
-        second = job(spark, small_dir)
-        assert second.inputFiles()[0].rsplit("/", 1)[0] == files
-        assert spark.table(name).count() == second.count() == rows
+        versions = [job(spark, small_dir) for _ in range(3)]
+        folders = [x.inputFiles()[0].rsplit("/", 1)[0] for x in versions]
+        assert folders[0] == folders[2] != folders[1]
+        assert spark.table(name).count() == versions[1].count() == versions[2].count() > 0
