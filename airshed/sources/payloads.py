@@ -90,6 +90,12 @@ def shape_audit(payloads: DataFrame, max_records: int | None = None) -> DataFram
     )
 
 
+def answered_windows(payloads: DataFrame) -> DataFrame:
+    """Per response: what it was asked for, when, and whether it holds any record (``usable``)."""
+    usable = F.coalesce(F.exists("records", _is_object), F.lit(False))
+    return with_record_list(payloads).select("provider", "window_start", "window_end", "fetched_at", usable.alias("usable"))
+
+
 def weather_from_payloads(
     payloads: DataFrame, max_records: int | None = None, observation: Observation | None = None
 ) -> DataFrame:
