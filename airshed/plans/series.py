@@ -1,4 +1,5 @@
-"""Jobs over time: weather known at arrival, whole daily series, level shifts, percentiles, days to fetch again."""
+"""Jobs over a station's time line: weather known at arrival, whole daily series, level shifts, percentiles,
+stations that move together, days to fetch again, and ids traced back so that a line is whole."""
 
 from __future__ import annotations
 
@@ -8,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.asof import known_weather
-from airshed.operators.audits import distinct_readings, weather_by_station
+from airshed.operators.audits import current_stations, distinct_readings, weather_by_station
 from airshed.operators.fetches import unanswered_days
+from airshed.operators.neighbours import nearby_correlations
 from airshed.operators.percentiles import daily_summaries, period_percentiles
+from airshed.operators.repair import id_repairs, repaired
 from airshed.operators.series import filled_temperatures, level_shifts
 from airshed.plans.batch import store
 from airshed.session import checkpoint
@@ -35,9 +38,18 @@ def daily_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_co2_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which each station's CO2 level changed most: a recalibrated, moved or failing sensor."""
-    readings = tables.typed_readings(spark, data_dir).where("station_id is not null and date is not null and co2_ppm > 0")
-    days = distinct_readings(readings).groupBy("station_id", "date").agg(F.avg("co2_ppm").alias("co2_ppm"))
-    return level_shifts(days, "co2_ppm")
+    return level_shifts(_daily_means(spark, data_dir, "co2_ppm", "co2_ppm > 0"), "co2_ppm")
+
+
+def _daily_means(spark: SparkSession, data_dir: str, value: str, usable: str) -> DataFrame:
+    readings = tables.typed_readings(spark, data_dir).where("station_id is not null and date is not null").where(usable)
+    return distinct_readings(readings).groupBy("station_id", "date").agg(F.avg(value).alias(value))
+
+
+def stations_polluting_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of nearby stations' daily AQI: shared sources, and stations that disagree with their neighbours."""
+    days = checkpoint(_daily_means(spark, data_dir, "aqi", "aqi is not null"))  # read once for each side of a pair
+    return nearby_correlations(days, current_stations(tables.stations(spark, data_dir)), "aqi")
 
 
 def aqi_percentiles_for_period(
@@ -51,3 +63,12 @@ def aqi_percentiles_for_period(
 def weather_days_to_fetch_again(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days that were requested from a weather provider and never answered usably."""
     return unanswered_days(PL.answered_windows(tables.payloads(spark, data_dir)))
+
+
+def station_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace ids written in another way to the registry; store readings and weather under the repaired ids."""
+    sources = {name: tables.read_table(spark, data_dir, name) for name in ("air_quality", "weather")}
+    repairs = checkpoint(id_repairs(*sources.values(), tables.stations(spark, data_dir)))
+    for name, rows in sources.items():
+        store(spark, data_dir, repaired(rows, repairs), f"{name}_repaired")
+    return repairs

@@ -6,11 +6,14 @@ import datetime as dt
 import json
 import random
 
+import numpy as np
 import pytest
 
 from airshed.operators.asof import KNOWN, known_weather
 from airshed.operators.fetches import unanswered_days
+from airshed.operators.neighbours import nearby_correlations
 from airshed.operators.percentiles import daily_summaries, period_percentiles
+from airshed.operators.repair import id_repairs, repaired
 from airshed.operators.series import filled_temperatures, level_shifts
 from airshed.plans import series
 from airshed.sources import payloads as PL
@@ -195,6 +198,40 @@ def test_streamed_pairs_do_not_depend_on_order_or_restarts(spark, scratch, weath
     assert _keys(paired_readings(spark, f"{scratch}/job")) == released != expected
 
 
+def test_nearby_stations_correlate_on_common_days(spark):
+    rng = random.Random(2)
+    places = {"A": (50.0, 10.0), "B": (50.2, 10.1), "C": (50.1, 10.3), "flat": (50.1, 10.1), "once": (50.0, 10.1), "far": (51.0, 10.0), "nowhere": (None, 10.0)}
+    values = {s: {n: float(rng.randrange(90)) for n in range(40) if rng.random() < 0.7} for s in places}
+    values |= {"flat": dict.fromkeys(range(40), 0.1), "once": {min(values["A"]): 5.0}}
+    rows = [(s, day(n), v) for s, own in values.items() for n, v in own.items()] + [("A", day(90), None), ("unregistered", day(1), 5.0)]
+    stations = spark.createDataFrame([(s, *place) for s, place in places.items()], "station_id string, lat double, lon double")
+    found = {(r.station_a, r.station_b): r for r in nearby_correlations(spark.createDataFrame(rows, "station_id string, date date, aqi double"), stations, "aqi").collect()}
+    near = sorted(places.keys() - {"far", "nowhere"})
+    common = {(a, b): sorted(values[a].keys() & values[b].keys()) for a in near for b in near if a < b}
+    assert found.keys() == {pair for pair, days in common.items() if days}
+    for (a, b), row in found.items():
+        assert row.n_days == len(common[a, b]) and 0 < row.distance_km <= 50
+        if {a, b} & {"flat", "once"}:
+            assert row.correlation is None
+        else:
+            x, y = ([values[s][n] for n in common[a, b]] for s in (a, b))
+            assert row.correlation == pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-9)
+
+
+def test_ids_are_repaired_only_if_one_station_fits(spark):
+    stations = spark.createDataFrame([("ST01",), ("ST01",), ("ST-02",), ("ST 02",), ("ST3",), (" ",)], "station_id string")
+    ids = ["ST01", "st01\u2003", "S_t-01", "ST02", "ST03", "st3", "st3", "-", None, "ST 02"]
+    readings = spark.createDataFrame([(i, x) for i, x in enumerate(ids)] + [(5, "st3")], "reading_id long, station_id string")
+    weather = spark.createDataFrame([("st3", 1), ("sT3", 2), ("st3", 3)], "station_id string, weather_id long")
+    repairs = id_repairs(readings, weather, stations)
+    assert sorted(map(tuple, repairs.collect())) == [
+        ("ST02", None, 2, 1, 0), ("S_t-01", "ST01", 1, 1, 0), ("sT3", "ST3", 1, 0, 1), ("st01\u2003", "ST01", 1, 1, 0), ("st3", "ST3", 1, 2, 2),
+    ]
+    rows = {(r.reading_id, r.station_id, r.written_station_id) for r in repaired(readings, repairs).collect()}
+    fixed = {1: "ST01", 2: "ST01", 5: "ST3", 6: "ST3"}
+    assert rows == {(i, fixed.get(i, x), x) for i, x in enumerate(ids)}
+
+
 def test_jobs_over_a_folder(spark, small_dir):
     readings = type_readings(spark.read.parquet(f"{small_dir}/air_quality.parquet"))
     known = series.readings_with_known_weather(spark, small_dir)
@@ -203,3 +240,7 @@ def test_jobs_over_a_folder(spark, small_dir):
     stations = readings.where("station_id is not null and aqi is not null and year(date) = 2025").dropDuplicates(["reading_id"])
     expected = {r.station_id: r["count"] for r in stations.groupBy("station_id").count().collect()}
     assert {r.station_id: r.n_values for r in series.aqi_percentiles_for_period(spark, small_dir).collect()} == expected
+    repairs = series.station_id_repairs(spark, small_dir)
+    assert repairs.count() > 0
+    stored = spark.table("air_quality_repaired").where("station_id != written_station_id").select("reading_id").distinct().count()
+    assert stored == repairs.where("station_id is not null").groupBy().sum("n_readings").first()[0]
