@@ -189,7 +189,8 @@ def _search(spark: SparkSession, rows: DataFrame, known: list, kinds: T.StructTy
     wanted = unit(np.stack([space[x].sum(axis=0) for _, x in passages])).T
     owner = np.array([i for i, _ in passages])
     lightest = LEAST_WEIGHT * min(weights[x].sum() for _, x in passages)
-    weights = np.append(weights, 0.0)
+    # Words outside the benchmark have number -1: no weight, and no place in the space.
+    weights, space = np.append(weights, 0.0), np.append(space, np.zeros_like(space[:1]), axis=0)
     item_type = to_arrow_type(kinds["item"].dataType)
     runs = [_runs(np.array([number[x] for x in words])) for _, words, _ in known]
     run_hash, run_owner = np.unique(np.stack([np.concatenate(runs), np.repeat(np.arange(len(runs)), [len(x) for x in runs]).astype(np.uint64)]), axis=1)
@@ -222,12 +223,10 @@ def _search(spark: SparkSession, rows: DataFrame, known: list, kinds: T.StructTy
                 full = weight >= lightest
                 if full.any():
                     used = full | np.append(False, (full & goes_on)[:-1])
-                    length = np.diff(np.append(heads, len(numbers)))
-                    known_word = (numbers >= 0) & np.repeat(used, length)
-                    length = np.add.reduceat(known_word, heads, dtype=np.int64)[used]
-                    filled, ends = length > 0, np.cumsum(length)
-                    halves = np.zeros((len(length), space.shape[1]), dtype=np.float32)
-                    halves[filled] = np.add.reduceat(space[numbers[known_word]], (ends - length)[filled], axis=0)
+                    start, length = heads[used], np.diff(np.append(heads, len(numbers)))[used]
+                    halves = np.zeros((len(start), space.shape[1]), dtype=np.float32)
+                    for i in range(STRIDE):
+                        halves += space[np.where(i < length, numbers[np.minimum(start + i, len(numbers) - 1)], -1)]
                     at = np.cumsum(used) - 1
                     both = halves[at[full]]
                     both[goes_on[full]] += halves[at[full & goes_on] + 1]
