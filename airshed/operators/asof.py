@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.session import spread
+
 KNOWN = ["fetched_at", "payload_id", "date", "pos", "temp_c", "humidity", "precip_mm"]
 """A weather row; the greatest by these columns, in this order, is the latest."""
 SLICE_HOURS = 24
@@ -38,6 +40,7 @@ def known_weather(readings: DataFrame, weather: DataFrame, slice_hours: int = SL
 
     # Carried rows have no time of their own and so come first.
     line = arrived.unionByName(news, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
+    line = spread(line, readings.count() + weather.count(), *keys)
     so_far = Window.partitionBy(keys).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     found = line.withColumn("weather", F.max("weather").over(so_far)).where("asks").dropDuplicates([*keys, "reading_id"])
     return found.select("reading_id", "station_id", F.col("at").alias("received_at"), *(F.col(f"weather.{c}").alias(c) for c in KNOWN))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from airshed.operators.asof import KNOWN, known_weather
+from airshed.operators.audits import station_day_duplicates
 from airshed.operators.fetches import unanswered_days
 from airshed.operators.neighbours import nearby_correlations
 from airshed.operators.percentiles import daily_summaries, period_percentiles
@@ -51,6 +52,15 @@ def test_known_weather_is_the_latest_fetched_before(spark, slice_hours):
     assert sorted(map(tuple, found.collect())) == [(*r, *plain(r[1], r[2])) for r in readings]
 
 
+@pytest.mark.parametrize("job", ["known weather"])
+def test_a_task_gets_no_more_rows_from_a_larger_table(spark, monkeypatch, job):
+    monkeypatch.setattr("airshed.session.TASK_ROWS", 50)
+    readings = [(i, f"S{i % 40}", day(i % 7), T0, 1.0) for i in range(2000)]
+    readings = spark.createDataFrame(readings, "reading_id long, station_id string, date date, received_at timestamp, aqi double")
+    found = station_day_duplicates(readings) if job == "duplicates" else known_weather(readings, spark.createDataFrame([], FETCHED))
+    assert found.rdd.getNumPartitions() >= 2000 // 50
+
+
 def test_known_weather_without_weather(spark):
     found = known_weather(spark.createDataFrame([(1, "A", T0)], READINGS), spark.createDataFrame([], FETCHED))
     assert [(r.reading_id, r.fetched_at) for r in found.collect()] == [(1, None)]
