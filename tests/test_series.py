@@ -52,7 +52,7 @@ def test_known_weather_is_the_latest_fetched_before(spark, slice_hours):
     assert sorted(map(tuple, found.collect())) == [(*r, *plain(r[1], r[2])) for r in readings]
 
 
-@pytest.mark.parametrize("job", ["known weather"])
+@pytest.mark.parametrize("job", ["known weather", "duplicates"])
 def test_a_task_gets_no_more_rows_from_a_larger_table(spark, monkeypatch, job):
     monkeypatch.setattr("airshed.session.TASK_ROWS", 50)
     readings = [(i, f"S{i % 40}", day(i % 7), T0, 1.0) for i in range(2000)]
