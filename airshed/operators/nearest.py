@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 MAX_DISTANCE_KM = 50.0
+MARGIN = 1.001
+"""Cells are a little wider than the search radius, so that rounding cannot part two stations at the limit."""
 
 
 def _cells(positions: DataFrame, size_km: float) -> DataFrame:
@@ -21,16 +23,35 @@ def _cells(positions: DataFrame, size_km: float) -> DataFrame:
     return positions.withColumns({k: F.floor(v * EARTH_RADIUS_KM / size_km) for k, v in axes.items()})
 
 
+def _cells_around(positions: DataFrame, size_km: float) -> DataFrame:
+    """Each position in its own cell and in the 26 around it."""
+    near = _cells(positions, size_km)
+    for axis in ("x", "y", "z"):
+        near = near.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
+    return near
+
+
+def meeting_places(stations: DataFrame, max_km: float) -> DataFrame:
+    """Cells (x, y, z) in which each station_id meets all those at most ``max_km`` away that are at home there.
+
+    Every station is at home in one cell; cells without any are left out.
+    """
+    placed = stations.where("station_id is not null and lat is not null and lon is not null").select("station_id", "lat", "lon")
+    homes = _cells(placed, max_km * MARGIN).select("x", "y", "z", "station_id")
+    lived_in = homes.select("x", "y", "z").distinct()
+    guests = _cells_around(placed, max_km * MARGIN).join(lived_in, ["x", "y", "z"], "left_semi").select("x", "y", "z", "station_id")
+    home = homes.withColumn("home", F.lit(True))
+    return guests.join(home, ["x", "y", "z", "station_id"], "left").withColumn("home", F.coalesce("home", F.lit(False)))
+
+
 def nearby_stations(receivers: DataFrame, donors: DataFrame, max_km: float = MAX_DISTANCE_KM) -> DataFrame:
     """Pairs of different stations at most ``max_km`` apart: station_id, donor_station_id, distance_km.
 
     Both inputs carry station_id, lat and lon; stations without a position have no pairs.
     """
     placed = "station_id is not null and lat is not null and lon is not null"
-    size = max_km * 1.001  # a little wider, so that rounding cannot part two stations at the limit
-    near = _cells(receivers.where(placed).select("station_id", "lat", "lon"), size)
-    for axis in ("x", "y", "z"):
-        near = near.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
+    size = max_km * MARGIN
+    near = _cells_around(receivers.where(placed).select("station_id", "lat", "lon"), size)
     far = _cells(
         donors.where(placed).select(F.col("station_id").alias("donor_station_id"), "lat", "lon"), size
     ).withColumnsRenamed({"lat": "donor_lat", "lon": "donor_lon"})

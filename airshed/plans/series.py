@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.asof import known_weather
-from airshed.operators.audits import current_stations, distinct_readings, weather_by_station
+from airshed.operators.audits import current_stations, weather_by_station
 from airshed.operators.fetches import unanswered_days
 from airshed.operators.neighbours import nearby_correlations
 from airshed.operators.percentiles import daily_summaries, period_percentiles
 from airshed.operators.repair import id_repairs, repaired
 from airshed.operators.series import filled_temperatures, level_shifts
 from airshed.plans.batch import store
-from airshed.session import checkpoint
+from airshed.session import checkpoint, spread
 from airshed.sources import payloads as PL
 from airshed.sources import tables
 
@@ -42,13 +42,16 @@ def station_co2_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_means(spark: SparkSession, data_dir: str, value: str, usable: str) -> DataFrame:
-    readings = tables.typed_readings(spark, data_dir).where("station_id is not null and date is not null").where(usable)
-    return distinct_readings(readings).groupBy("station_id", "date").agg(F.avg(value).alias(value))
+    readings = tables.typed_readings(spark, data_dir)
+    known = readings.where("station_id is not null and date is not null").where(usable).select("reading_id", "station_id", "date", value)
+    # Copies of a reading share its station and day, so that one shuffle serves both steps.
+    once = spread(known, readings.count(), "station_id", "date").distinct()
+    return once.groupBy("station_id", "date").agg(F.avg(value).alias(value))
 
 
 def stations_polluting_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of nearby stations' daily AQI: shared sources, and stations that disagree with their neighbours."""
-    days = checkpoint(_daily_means(spark, data_dir, "aqi", "aqi is not null"))  # read once for each side of a pair
+    days = checkpoint(_daily_means(spark, data_dir, "aqi", "aqi is not null"))  # read several times
     return nearby_correlations(days, current_stations(tables.stations(spark, data_dir)), "aqi")
 
 

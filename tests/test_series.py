@@ -12,6 +12,7 @@ import pytest
 from airshed.operators.asof import KNOWN, known_weather
 from airshed.operators.audits import station_day_duplicates
 from airshed.operators.fetches import unanswered_days
+from airshed.operators.nearest import meeting_places, nearby_stations
 from airshed.operators.neighbours import nearby_correlations
 from airshed.operators.percentiles import daily_summaries, period_percentiles
 from airshed.operators.repair import id_repairs, repaired
@@ -228,6 +229,19 @@ def test_nearby_stations_correlate_on_common_days(spark):
             assert row.correlation == pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-9)
 
 
+def test_nearby_stations_meet_once_where_the_other_is_at_home(spark):
+    rng = random.Random(3)
+    places = [(f"S{i}", 50 + rng.random() * 2, 179 + rng.random() * 2 - 360 * (i % 2)) for i in range(40)] + [("nowhere", None, 1.0)]
+    stations = spark.createDataFrame(places, "station_id string, lat double, lon double")
+    met = meeting_places(stations, 50.0).collect()
+    homes = {r.station_id: (r.x, r.y, r.z) for r in met if r.home}
+    assert homes.keys() == {p[0] for p in places[:40]}
+    guests = [(r.station_id, (r.x, r.y, r.z)) for r in met]
+    assert len(set(guests)) == len(guests) and {cell for _, cell in guests} == set(homes.values())
+    near = nearby_stations(stations, stations, 50.0).collect()
+    assert near and all((r.station_id, homes[r.donor_station_id]) in guests for r in near)
+
+
 def test_ids_are_repaired_only_if_one_station_fits(spark):
     stations = spark.createDataFrame([("ST01",), ("ST01",), ("ST-02",), ("ST 02",), ("ST3",), (" ",)], "station_id string")
     ids = ["ST01", "st01\u2003", "S_t-01", "ST02", "ST03", "st3", "st3", "-", None, "ST 02"]
